@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from linkrank.functions.text import trim_space
 from linkrank.functions.urls import url_host
-from linkrank.operators import engine, graph as g, rank, stats
+from linkrank.operators import engine, fetches, graph as g, rank, stats
 from linkrank.session import fresh_output_dir
 from linkrank.sources import tables
 
@@ -162,18 +162,9 @@ def rank_follow_only(spark: SparkSession, folder: str) -> DataFrame:
     return rank.pagerank(engine.build_graph(kept), ALPHA, ROUNDS)
 
 
-def latest_fetch_links(spark: SparkSession, folder: str) -> DataFrame:
-    """Distinct link rows of each page's latest fetch (null fetch times ignored).
-
-    The latest time per page is found by aggregation and then joined back on
-    ``(src, fetched_at)``; a page's rows of older fetches drop out."""
-    rows = tables.distinct_links(tables.links(spark, folder).where(F.col("fetched_at").isNotNull()))
-    latest = rows.groupBy("src").agg(F.max("fetched_at").alias("fetched_at"))
-    return rows.join(latest, ["src", "fetched_at"], "left_semi")
-
-
 def rank_current_graph(spark: SparkSession, folder: str) -> DataFrame:
-    pairs = latest_fetch_links(spark, folder).select("src", "dst")
+    rows = tables.links(spark, folder).select("link_id", "src", "dst", "fetched_at")
+    pairs = fetches.latest_fetch_rows(rows).select("src", "dst")
     return rank.pagerank(engine.build_graph(pairs), ALPHA, ROUNDS)
 
 
