@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from linkrank.functions.text import ascii_lower, trim_space
 
-_REST = F.lit(1 << 30)
+
+def _rest():
+    """A length that reaches past the end of any string."""
+    return F.lit(1 << 30)
 
 
 def url_host(url: Column) -> Column:
@@ -16,7 +19,7 @@ def url_host(url: Column) -> Column:
     address has no '://'."""
     u = trim_space(url)
     pos = F.instr(u, "://")
-    after = F.substring(u, pos + 3, _REST)
+    after = F.substring(u, pos + 3, _rest())
     host = F.regexp_extract(after, r"^([^/?]*)", 1)
     return F.when(pos > 0, ascii_lower(host))
 
@@ -32,10 +35,10 @@ def url_key(url: Column) -> Column:
     u = trim_space(url)
     pos = F.instr(u, "://")
     scheme = F.substring(u, F.lit(1), pos - 1)
-    after = F.substring(u, pos + 3, _REST)
+    after = F.substring(u, pos + 3, _rest())
     slash = F.instr(after, "/")
     host = F.when(slash == 0, after).otherwise(F.substring(after, F.lit(1), slash - 1))
-    path = F.when(slash == 0, F.lit("")).otherwise(F.substring(after, slash, _REST))
+    path = F.when(slash == 0, F.lit("")).otherwise(F.substring(after, slash, _rest()))
     path = F.when((F.length(path) > 1) & path.endswith("/"),
                   F.substring(path, F.lit(1), F.length(path) - 1)).otherwise(path)
     keyed = F.concat(ascii_lower(scheme), F.lit("://"), ascii_lower(host), path)
