@@ -119,8 +119,13 @@ def _append_new_links(batch: DataFrame, table: str, partition: str | None = None
             known = known.where(F.col(partition).isin(touched))
         fresh = fresh.join(known.select("link_id"), "link_id", "left_anti")
     fresh = fresh.checkpoint(eager=True)
-    writer = fresh.write.mode("append")
-    (writer.partitionBy(partition) if partition else writer).parquet(table)
+    if partition:
+        # a salt keeps one busy partition value from landing in a single task
+        salt = F.pmod(F.xxhash64("link_id"), F.lit(16))
+        (fresh.repartition(partition, salt).write.mode("append").partitionBy(partition)
+         .parquet(table))
+    else:
+        fresh.write.mode("append").parquet(table)
     return fresh
 
 
@@ -128,20 +133,24 @@ def start_links_per_hour(links: DataFrame, out: str, table: str, checkpoint: str
                          available_now: bool = False) -> StreamingQuery:
     """Hourly ``links, links_out, pages`` by fetch time, corrected by late rows.
 
-    De-duplicated rows are kept in a table partitioned by fetch hour, so a row
+    De-duplicated rows are kept in a table partitioned by fetch day, so a row
     arriving days late still finds (and updates) its hour; each batch recounts
-    only the hours it touched, with a distributed aggregation."""
+    only the hours it touched, reading only their days, with a distributed
+    aggregation."""
     hour = F.floor(F.unix_seconds(F.col("fetched_at")) / 3600).cast("long")
-    rows = links.where(F.col("fetched_at").isNotNull()).select("link_id", "src", "dst",
-                                                               hour.alias("hour"))
+    rows = links.where(F.col("fetched_at").isNotNull()).select(
+        "link_id", "src", "dst", hour.alias("hour"), F.floor(hour / 24).cast("long").alias("day"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        added = _append_new_links(batch, table, partition="hour")
-        touched = [r["hour"] for r in added.select("hour").distinct().collect()]
+        added = _append_new_links(batch, table, partition="day")
+        touched = added.select("day", "hour").distinct().collect()
         if not touched:
             return
-        counts = (spark.read.parquet(table).where(F.col("hour").isin(touched)).groupBy("hour")
+        days = sorted({r["day"] for r in touched})
+        hours = sorted({r["hour"] for r in touched})
+        counts = (spark.read.parquet(table).where(F.col("day").isin(days))
+                  .where(F.col("hour").isin(hours)).groupBy("hour")
                   .agg(F.count(F.lit(1)).alias("links"),
                        F.sum((F.col("dst") != -1).cast("long")).alias("links_out"),
                        F.countDistinct("src").alias("pages")))
