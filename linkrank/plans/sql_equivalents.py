@@ -112,6 +112,70 @@ RANK_BY_LANG = _with(*_rounds(0.1, 10)) + (
     "SELECT vertices.lang, count(*) AS pages, sum(r10.rank) AS rank_sum FROM r10 "
     "LEFT JOIN vertices ON vertices.node_id = r10.id GROUP BY vertices.lang")
 
+_HOSTS = ("h AS (SELECT node_id AS id, url, lang, CASE WHEN strpos(trim(url, ' \t\n\r'), '://') > 0 "
+          "THEN translate(regexp_extract(trim(url, ' \t\n\r'), '://([^/?]*)', 1), "
+          "'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') END AS host FROM vertices)")
+
+RANK_PERCENTILES = _with(*_rounds(0.1, 10), "x AS (SELECT rank * (SELECT n FROM n) AS x, "
+                         "row_number() OVER (ORDER BY rank) AS pos FROM r10)",
+                         "ps AS (SELECT unnest([0.5, 0.9, 0.99, 0.999, 1.0]) AS p)") + (
+    "SELECT p, (SELECT x FROM x WHERE pos = greatest(1, ceil(p * (SELECT n FROM n) - 1e-9))) "
+    "AS value FROM ps")
+RANK_CONCENTRATION = _with(*_rounds(0.1, 10),
+                           "o AS (SELECT rank, row_number() OVER (ORDER BY rank DESC) AS pos FROM r10)",
+                           "fs AS (SELECT unnest([0.01, 0.001, 0.0]) AS f)",
+                           "k AS (SELECT f, CASE WHEN f = 0 THEN 1 ELSE CAST(ceil(f * (SELECT n FROM n) "
+                           "- 1e-9) AS BIGINT) END AS pages FROM fs)") + (
+    "SELECT f AS fraction, pages, (SELECT sum(rank) FROM o WHERE pos <= pages) / "
+    "(SELECT sum(rank) FROM r10) AS share FROM k")
+RANK_INVARIANTS_CHECK = _with(*_rounds(0.1, 10)) + (
+    "SELECT count(*) AS n, (SELECT count(*) FROM v) AS expected_n, sum(rank) AS rank_sum, "
+    "min(rank) AS min_rank, max(rank) AS max_rank, "
+    "count(*) FILTER (WHERE rank < (0.1 / (SELECT n FROM n)) * (1 - 1e-9)) AS below_floor, "
+    "count(*) = (SELECT count(*) FROM v) AND abs(sum(rank) - 1) <= 1e-9 AND "
+    "count(*) FILTER (WHERE rank < (0.1 / (SELECT n FROM n)) * (1 - 1e-9)) = 0 AS passed FROM r10")
+HOST_RANK_TOTALS = _with(*_rounds(0.1, 10), _HOSTS) + (
+    "SELECT h.host, count(*) AS pages, sum(r10.rank) AS rank_sum FROM r10 "
+    "LEFT JOIN h ON h.id = r10.id GROUP BY h.host")
+TOP_PAGES_PER_HOST = _with(*_rounds(0.1, 10), _HOSTS) + (
+    "SELECT host, position, id, rank FROM (SELECT h.host, CAST(row_number() OVER "
+    "(PARTITION BY h.host ORDER BY r10.rank DESC, r10.id) AS INTEGER) AS position, r10.id, r10.rank "
+    "FROM r10 JOIN h ON h.id = r10.id WHERE h.host IS NOT NULL) WHERE position <= 3")
+HOST_LINK_GRAPH = _with(_LINKS, _HOSTS) + (
+    "SELECT a.host AS src_host, b.host AS dst_host, count(*) AS links FROM l "
+    "JOIN h a ON a.id = l.src JOIN h b ON b.id = l.dst "
+    "WHERE l.dst <> -1 AND a.host IS NOT NULL AND b.host IS NOT NULL GROUP BY 1, 2")
+JOB_ARGS_CHECK = """
+WITH c AS (
+  SELECT run_id, submitted_at, in_path, out_path,
+    regexp_full_match(trim(alpha, ' \t\n\r'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      AND TRY_CAST(trim(alpha, ' \t\n\r') AS DOUBLE) BETWEEN 0 AND 1 AS a_ok,
+    TRY_CAST(trim(alpha, ' \t\n\r') AS DOUBLE) AS a_v,
+    regexp_full_match(iterations, '[+-]?[0-9]+')
+      AND TRY_CAST(iterations AS HUGEINT) BETWEEN 0 AND 2147483647 AS i_ok,
+    TRY_CAST(iterations AS HUGEINT) AS i_v,
+    regexp_full_match(trim(threshold, ' \t\n\r'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+      AND isfinite(TRY_CAST(trim(threshold, ' \t\n\r') AS DOUBLE)) AS t_ok,
+    TRY_CAST(trim(threshold, ' \t\n\r') AS DOUBLE) AS t_v,
+    in_path IS NOT NULL AND in_path <> '' AS p_ok,
+    out_path IS NOT NULL AND out_path IS DISTINCT FROM in_path AS o_basic
+  FROM job_args),
+d AS (SELECT *, coalesce(a_ok, false) AND coalesce(i_ok, false) AND coalesce(t_ok, false)
+             AND coalesce(p_ok, false) AND coalesce(o_basic, false) AS others FROM c),
+e AS (SELECT *, coalesce(o_basic, false) AND NOT EXISTS (
+        SELECT 1 FROM d d2 WHERE d2.out_path = d.out_path AND d2.others
+          AND (d2.submitted_at, d2.run_id) < (d.submitted_at, d.run_id)) AS o_ok FROM d)
+SELECT run_id, reason IS NULL AS accepted, reason,
+       CASE WHEN coalesce(a_ok, false) THEN a_v END AS alpha_value,
+       CASE WHEN coalesce(i_ok, false) THEN CAST(i_v AS INTEGER) END AS iterations_value,
+       CASE WHEN coalesce(t_ok, false) THEN t_v END AS threshold_value
+FROM (SELECT *, CASE WHEN NOT coalesce(a_ok, false) THEN 'alpha'
+                     WHEN NOT coalesce(i_ok, false) THEN 'iterations'
+                     WHEN NOT coalesce(t_ok, false) THEN 'threshold'
+                     WHEN NOT coalesce(p_ok, false) THEN 'in_path'
+                     WHEN NOT o_ok THEN 'out_path' END AS reason FROM e)
+"""
+
 #: Every query with a SQL statement, by query name.
 BY_QUERY = {
     "vertex_set": VERTEX_SET, "link_filter": LINK_FILTER, "link_dedup": LINK_DEDUP,
@@ -127,4 +191,8 @@ BY_QUERY = {
     "rank_simple_graph": RANK_SIMPLE_GRAPH, "rank_follow_only": RANK_FOLLOW_ONLY,
     "top_ranks": TOP_RANKS, "rank_histogram": RANK_HISTOGRAM,
     "ranks_with_urls": RANKS_WITH_URLS, "rank_by_lang": RANK_BY_LANG,
+    "rank_percentiles": RANK_PERCENTILES, "rank_concentration": RANK_CONCENTRATION,
+    "rank_invariants_check": RANK_INVARIANTS_CHECK, "host_rank_totals": HOST_RANK_TOTALS,
+    "top_pages_per_host": TOP_PAGES_PER_HOST, "host_link_graph": HOST_LINK_GRAPH,
+    "job_args_check": JOB_ARGS_CHECK,
 }

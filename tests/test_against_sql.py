@@ -4,11 +4,11 @@ import pytest
 from conftest import sf
 from sql_compare import duckdb_rows, same_rows
 
-from linkrank.plans import graph_reports, rank_runs
+from linkrank.plans import graph_reports, rank_runs, text_jobs
 from linkrank.plans.sql_equivalents import BY_QUERY
 
-QUERIES = {name: getattr(graph_reports, name, None) or getattr(rank_runs, name)
-           for name in BY_QUERY}
+QUERIES = {name: next(getattr(m, name) for m in (graph_reports, rank_runs, text_jobs)
+                      if hasattr(m, name)) for name in BY_QUERY}
 
 
 @pytest.mark.parametrize("name", sorted(BY_QUERY))
@@ -19,7 +19,8 @@ def test_matches_sql_smallest_scale(spark, name):
 
 
 @pytest.mark.parametrize("name", ["vertex_set", "dangling_vertices", "graph_profile", "link_rank",
-                                  "rank_follow_only", "rank_by_lang", "unknown_targets"])
+                                  "rank_follow_only", "rank_by_lang", "unknown_targets",
+                                  "host_rank_totals", "job_args_check"])
 def test_matches_sql_on_odd_rows(spark, name):
     folder = sf("odd")
     got = [tuple(r) for r in QUERIES[name](spark, folder).collect()]
