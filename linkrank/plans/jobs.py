@@ -6,8 +6,8 @@ before anything is read, an existing output folder is refused before any work,
 and every failure (a malformed line included) surfaces while ranking, before
 the output folder is created.
 
-Run it with ``spark-submit -m linkrank.plans.jobs ALPHA ITERATIONS THRESHOLD IN OUT``
-or ``python -m linkrank.plans.jobs ...``.
+Run it with ``python -m linkrank.plans.jobs ALPHA ITERATIONS THRESHOLD IN OUT``, or
+ship the package with ``spark-submit --py-files linkrank.zip linkrank/plans/jobs.py ...``.
 """
 
 from __future__ import annotations
@@ -19,16 +19,10 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import engine, graph as g, rank
 from linkrank.plans.arguments import parse_job_args
+from linkrank.session import path_exists
 from linkrank.sources import edge_text, rank_text, state_text
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its (Hadoop-compatible) file system."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def refuse_existing(spark: SparkSession, *paths: str) -> None:
     for p in paths:
         if p and path_exists(spark, p):

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators import engine
+from linkrank.session import path_exists
 from linkrank.sources import edge_text
 from linkrank.sources.tables import LINK_COLUMNS
 
@@ -101,18 +102,12 @@ def start_late_links(links: DataFrame, out: str, checkpoint: str, lateness: str
                 .option("checkpointLocation", checkpoint).option("path", out), available_now)
 
 
-def _path_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
 def _append_new_links(batch: DataFrame, table: str, partition: str | None = None) -> DataFrame:
     """Append to ``table`` the rows of ``batch`` whose link id it lacks, and
     return them.  Re-running a batch appends nothing twice."""
     spark = batch.sparkSession
     fresh = batch.dropDuplicates(["link_id"])
-    if _path_exists(spark, table):
+    if path_exists(spark, table):
         known = spark.read.parquet(table)
         if partition:
             touched = [r[partition] for r in fresh.select(partition).distinct().collect()]
@@ -193,11 +188,11 @@ def start_rank_refresh(links: DataFrame, table: str, out: str, checkpoint: str,
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         added = _append_new_links(batch.select("link_id", "src", "dst"), table)
-        if added.isEmpty() and _path_exists(spark, out):
+        if added.isEmpty() and path_exists(spark, out):
             return
         pairs = spark.read.parquet(table).select("src", "dst")
         init = None
-        if _path_exists(spark, out):
+        if path_exists(spark, out):
             init = read_latest(spark, out, ["id"]).select("id", F.col("rank").alias("init"))
         graph = engine.build_graph(pairs, init=init)
         state = engine.iterate(graph, alpha, rounds, tolerance=tolerance)
