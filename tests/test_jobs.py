@@ -5,6 +5,7 @@ import os
 import pytest
 from conftest import sf
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from linkrank.plans import arguments, jobs, text_jobs
 
@@ -50,6 +51,7 @@ def test_bad_arguments_are_refused_before_reading(spark, scratch, args):
 
 
 def test_job_args_check(spark):
+    # made-up submissions: paths and times are invented for the test
     rows = [(1, "2026-10-01 00:00:00", " 0.15 ", "10", "0", "/in", "/out/a"),
             (2, "2026-10-02 00:00:00", "0.1", "10", "0", "/in", "/out/a"),
             (3, "2026-10-03 00:00:00", "NaN", "10", "0", "/in", "/out/b"),
@@ -60,7 +62,7 @@ def test_job_args_check(spark):
     df = spark.createDataFrame(rows, "run_id BIGINT, submitted_at STRING, alpha STRING, "
                                      "iterations STRING, threshold STRING, in_path STRING, "
                                      "out_path STRING").withColumn(
-        "submitted_at", __import__("pyspark.sql.functions", fromlist=["f"]).to_timestamp("submitted_at"))
+        "submitted_at", F.to_timestamp("submitted_at"))
     got = {r["run_id"]: (r["accepted"], r["reason"]) for r in arguments.job_args_check(df).collect()}
     assert got == {1: (True, None), 2: (False, "out_path"), 3: (False, "alpha"), 4: (True, None),
                    5: (False, "iterations"), 6: (False, "out_path"), 7: (False, "alpha")}
