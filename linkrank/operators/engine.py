@@ -288,12 +288,14 @@ def round_stats(state: RankState) -> RoundStats:
 def iterate(graph: LinkGraph, alpha: float | Column, iterations: int, *,
             tolerance: float | None = None,
             on_round: Callable[[RankState, RoundStats | None], None] | None = None,
-            track: bool = False) -> RankState:
+            track: bool = False, release: bool = True) -> RankState:
     """Run up to ``iterations`` rounds from :func:`start_state`.
 
     With a ``tolerance``, stop after the first round whose L1 change (summed
     over all vertices, per group; all groups must pass) is below it.
     ``on_round`` sees every round's state, with its statistics when tracking.
+    The returned state reads only its checkpoint, so with ``release`` the
+    graph's cached tables are dropped once at least one round has run.
     """
     if iterations < 0:
         raise ValueError("iterations must be >= 0")
@@ -306,6 +308,8 @@ def iterate(graph: LinkGraph, alpha: float | Column, iterations: int, *,
             on_round(state, stats)
         if tolerance is not None and all(v < tolerance for v in stats.l1_change.values()):
             break
+    if release and state.round > 0:
+        graph.release()
     return state
 
 
