@@ -49,7 +49,8 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
 
     Takes ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
     input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
-    removed runs) and ``kept`` (the remaining UTF-8 bytes).  A null text counts as
+    removed runs), ``kept`` (the remaining UTF-8 bytes) and ``kept_text`` (the same as
+    text, without characters of which a cut has left only some bytes).  A null text counts as
     empty.  A row without ``doc_id`` has no place in the order: it is returned
     uncut and causes no cuts.  Rows that share a ``doc_id`` never cut each other
     and must hold the same text.
@@ -82,7 +83,7 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     nothing = F.lit(None).cast("array<int>")
     return (texts.join(spans, "doc_id", "left")
             .unionByName(docs.where("doc_id IS NULL").withColumns({"starts": nothing, "ends": nothing}))
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary"))
+            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string"))
 
 
 def representatives(texts: Texts, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray]:
@@ -283,13 +284,15 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         spans = np.append(0, np.cumsum(opens))
         kept = texts.data[~gone].tobytes()
         at = texts.bounds - total[texts.bounds]
+        left = [kept[a:b] for a, b in zip(at[:-1], at[1:], strict=True)]
         yield pa.record_batch({
             "doc_id": batch.column("doc_id"), "n_bytes": sizes,
             "n_removed": np.diff(total[texts.bounds]), "n_spans": np.diff(spans[texts.bounds]),
-            "kept": pa.array([kept[a:b] for a, b in zip(at[:-1], at[1:], strict=True)], pa.binary())})
+            "kept": pa.array(left, pa.binary()),
+            "kept_text": pa.array([text.decode(errors="ignore") for text in left], pa.string())})
 
 
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document's byte counts and digest after its repeated passages are cut."""
     return (remove_repeated(spark.read.parquet(f"{sf_dir}/documents.parquet"))
-            .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept"))
+            .withColumn("kept_sha256", F.sha2("kept", 256)).drop("kept", "kept_text"))

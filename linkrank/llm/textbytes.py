@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SLICE_BYTES = 2 << 20
 SLICE_ROWS = 1024
@@ -64,7 +65,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str = "text",
     """Cut Arrow batches so that a slice's texts stay near ``most_bytes`` (a
     longer single text makes its own slice), which bounds a task's memory."""
     for batch in batches:
-        sizes = np.diff(Texts.of(batch.column(column)).bounds)
+        sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
         start, total = 0, 0
         for i, size in enumerate(sizes.tolist()):
             if i > start and (total + size > most_bytes or i - start == most_rows):
