@@ -14,8 +14,8 @@ document with a smaller ``doc_id``.  The search is a distributed suffix array:
    it with the splitter on its border.
 3. *Sorting.*  Each bucket sorts its suffixes key by key.  Where an earlier
    document has the same bytes all around the suffix, the whole surroundings are
-   repeated.  Where only the leading bytes recur, steps 2 and 3 run once more
-   over every ``MATCH``-byte string that the suffix stands for.  The first
+   repeated.  Where only the leading bytes and their nearest neighbours on one
+   side recur, steps 2 and 3 run once more over every ``MATCH``-byte string that the suffix stands for.  The first
    document that holds a string always takes part in that second pass.
 """
 
@@ -34,11 +34,13 @@ from linkrank.session import fresh_output_dir, shuffle_partitions
 MATCH = 50
 LEAD = 16
 SIDE = MATCH - LEAD
+#: A string through the leading bytes reaches at least so far to the left or right of them.
+NEAR = SIDE // 2
 #: Documents that splitters are drawn from, and the share of their suffixes drawn.
 #: They decide how evenly buckets fill, never what is found.
 SPLITTER_DOCUMENTS = 8_000
 SPLITTER_SHARE = 16
-BUCKET_ENTRIES = 3_000_000
+BUCKET_ENTRIES = 700_000
 
 _PACKED = "bucket int, lead binary, around binary, doc binary, place binary"
 _FOUND = "doc_id long, place int, open boolean"
@@ -173,7 +175,9 @@ def _suffixes(splitters: Splitters | None) -> Callable:
             lead = rolling.ranges(at, at + LEAD) >> np.uint64(16)
             lead |= texts.data[at].astype(np.uint64) << np.uint64(56)
             lead |= texts.data[at + 1].astype(np.uint64) << np.uint64(48)
-            around = rolling.ranges(left, right) + (at - left).astype(np.uint64)
+            around = (rolling.ranges(left, right) + (at - left).astype(np.uint64)) & ~np.uint64(0xFFFF)
+            around |= rolling.ranges(np.maximum(at - NEAR, left), at) & np.uint64(0xFF)
+            around |= (rolling.ranges(at + LEAD, np.minimum(at + LEAD + NEAR, right)) & np.uint64(0xFF)) << np.uint64(8)
             doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
             yield from _pack(splitters, lead, around, doc, at - texts.bounds[text])
     return run
@@ -232,7 +236,8 @@ def _splitters(sample: DataFrame, share: float, least: int) -> Splitters:
 def _sorted_runs(packed: DataFrame, splitters: Splitters) -> DataFrame:
     """Sort every bucket and tell repeated entries (``open`` false: an earlier
     document has the same bytes all around) from those still to settle (``open``
-    true: only the leading bytes recur)."""
+    true: only the leading bytes and one side's neighbours recur, as far as 8-bit
+    hashes of the neighbours tell)."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = [b for b in batches if b.num_rows]
         if not rows:
@@ -248,14 +253,18 @@ def _sorted_runs(packed: DataFrame, splitters: Splitters) -> DataFrame:
         repeated = doc > doc[new_run][run_of]
         group_of = np.cumsum(new_lead) - 1
         several = np.bincount(group_of[new_run]) > 1
+        split = np.zeros(len(lead), bool)
         if bucket > 0:
-            border = bucket - 1
-            at_border = lead == splitters.lead[border]
-            repeated |= at_border & (around == splitters.around[border])
-            several[group_of[at_border]] = True
+            split = lead == splitters.lead[bucket - 1]
+            repeated |= split & (around == splitters.around[bucket - 1])
         if bucket < len(splitters.lead):
-            several[group_of[lead == splitters.lead[bucket]]] = True
-        unsettled = several[group_of] & ~repeated
+            split |= lead == splitters.lead[bucket]
+        unsettled = split & ~repeated
+        rest = np.flatnonzero(several[group_of] & ~repeated & ~split)
+        for side in (0, 8):
+            near = group_of[rest] << 8 | (around[rest] >> np.uint64(side) & np.uint64(0xFF)).astype(np.int64)
+            _, which, times = np.unique(near, return_inverse=True, return_counts=True)
+            unsettled[rest[times[which] > 1]] = True
         out = np.flatnonzero(repeated | unsettled)
         out = out[np.lexsort((place[out], doc[out]))]
         for a in range(0, len(out), 100_000):
