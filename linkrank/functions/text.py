@@ -11,13 +11,18 @@ from pyspark.sql import functions as F
 
 # A base-10 integer token: optional minus sign, then digits only.
 INT_TOKEN = r"^-?[0-9]+$"
-# A decimal number: optional sign, digits with optional point and fraction (or a
-# bare fraction), optional exponent.  NaN, Infinity, hex and commas never match.
-DECIMAL_NUMBER = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# A whole decimal number: optional sign, digits, optional point and fraction,
+# optional exponent.  NaN, Infinity, hex and commas never match.
+DECIMAL_NUMBER = r"[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?"
 
 _FIRST_TWO = r"^\s*(\S+)(\s+(\S+))?"
 
 
+def matches_fully(text: Column, pattern: str) -> Column:
+    """Whether all of the text matches, a final line end included."""
+    return text.rlike(rf"\A(?:{pattern})\z")
+
+
 def first_token(line: Column) -> Column:
     """First run of non-white-space characters, or '' for a blank line."""
     return F.regexp_extract(line, _FIRST_TWO, 1)
@@ -44,7 +49,7 @@ def strict_double(token: Column) -> Column:
     null for anything else, including NaN, Infinity and values that overflow."""
     value = token.try_cast("double")
     finite = ~F.isnan(value) & (F.abs(value) < F.lit(float("inf")))
-    return F.when(token.rlike(DECIMAL_NUMBER) & finite, value)
+    return F.when(matches_fully(token, DECIMAL_NUMBER) & finite, value)
 
 
 def trim_space(c: Column) -> Column:

@@ -28,18 +28,17 @@ def url_key(url: Column) -> Column:
     """Address key for finding aliases of one page.
 
     Trims the address, lower-cases the ASCII letters of the scheme and of the
-    host (everything before the first '/' after '://'), then drops one final
-    '/' unless it is the first '/' after the host.  Path and query keep their
+    host (from '://' to the next '/', '?' or end), then drops one final '/'
+    unless it is the first '/' after the host.  Path and query keep their
     characters; an address without '://' is only trimmed.
     """
     u = trim_space(url)
     pos = F.instr(u, "://")
     scheme = F.substring(u, F.lit(1), pos - 1)
     after = F.substring(u, pos + 3, _rest())
-    slash = F.instr(after, "/")
-    host = F.when(slash == 0, after).otherwise(F.substring(after, F.lit(1), slash - 1))
-    path = F.when(slash == 0, F.lit("")).otherwise(F.substring(after, slash, _rest()))
-    path = F.when((F.length(path) > 1) & path.endswith("/"),
+    host = F.regexp_extract(after, r"^([^/?]*)", 1)
+    path = F.substring(after, F.length(host) + 1, _rest())
+    path = F.when(path.endswith("/") & (F.instr(path, "/") < F.length(path)),
                   F.substring(path, F.lit(1), F.length(path) - 1)).otherwise(path)
     keyed = F.concat(ascii_lower(scheme), F.lit("://"), ascii_lower(host), path)
     return F.when(pos == 0, u).otherwise(keyed)

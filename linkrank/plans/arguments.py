@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from linkrank.functions.text import DECIMAL_NUMBER, trim_space
+from linkrank.functions.text import DECIMAL_NUMBER, matches_fully, trim_space
 
-ITERATIONS_TEXT = r"^[+-]?[0-9]+$"
+ITERATIONS_TEXT = r"[+-]?[0-9]+"
 MAX_ITERATIONS = 2147483647
 REASONS = ("alpha", "iterations", "threshold", "in_path", "out_path")
 
@@ -27,13 +27,13 @@ def parse_job_args(alpha: str, iterations: str, threshold: str, in_path: str,
     """Parsed ``(alpha, iterations, threshold)``; raises ``ValueError`` naming
     the first argument that fails."""
     a = (alpha or "").strip()
-    if not re.match(DECIMAL_NUMBER, a) or not 0.0 <= float(a) <= 1.0:
+    if not re.fullmatch(DECIMAL_NUMBER, a) or not 0.0 <= float(a) <= 1.0:
         raise ValueError(f"alpha must be a number in [0, 1], got {alpha!r}")
     k = iterations or ""
-    if not re.match(ITERATIONS_TEXT, k) or not 0 <= int(k) <= MAX_ITERATIONS:
+    if not re.fullmatch(ITERATIONS_TEXT, k) or not 0 <= int(k) <= MAX_ITERATIONS:
         raise ValueError(f"iterations must be an integer from 0 to {MAX_ITERATIONS}, got {iterations!r}")
     t = (threshold or "").strip()
-    if not re.match(DECIMAL_NUMBER, t) or not math.isfinite(float(t)):
+    if not re.fullmatch(DECIMAL_NUMBER, t) or not math.isfinite(float(t)):
         raise ValueError(f"threshold must be a finite number, got {threshold!r}")
     if not in_path:
         raise ValueError("in_path must not be empty")
@@ -45,7 +45,7 @@ def parse_job_args(alpha: str, iterations: str, threshold: str, in_path: str,
 def _decimal(text):
     trimmed = trim_space(text)
     value = trimmed.try_cast("double")
-    return F.when(trimmed.rlike(DECIMAL_NUMBER), value)
+    return F.when(matches_fully(trimmed, DECIMAL_NUMBER), value)
 
 
 def job_args_check(args: DataFrame) -> DataFrame:
@@ -62,7 +62,7 @@ def job_args_check(args: DataFrame) -> DataFrame:
     alpha_ok = alpha.isNotNull() & (alpha >= 0) & (alpha <= 1)
     iters_text = F.col("iterations")
     iters = iters_text.try_cast("decimal(38,0)")
-    iters_ok = (iters_text.rlike(ITERATIONS_TEXT) & iters.isNotNull()
+    iters_ok = (matches_fully(iters_text, ITERATIONS_TEXT) & iters.isNotNull()
                 & (iters >= 0) & (iters <= MAX_ITERATIONS))
     thr = _decimal(F.col("threshold"))
     thr_ok = thr.isNotNull() & ~F.isnan(thr) & (F.abs(thr) < F.lit(float("inf")))

@@ -17,8 +17,8 @@ from linkrank.sources import edge_text, rank_text, state_text, tables
 
 
 def edge_list_scan(spark: SparkSession, folder: str) -> DataFrame:
-    """``src, dst`` of every edge line; fails quoting a malformed line."""
-    return edge_text.edge_list_scan(tables.edge_lines(spark, folder))
+    """``src, dst`` of every checked edge line; fails quoting a malformed line."""
+    return edge_text.edge_list_scan(tables.edge_lines(spark, folder, "clean_edge_lines"))
 
 
 def edge_lines_quarantine(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
@@ -34,7 +34,7 @@ def edge_lines_quarantine(spark: SparkSession, folder: str, out_path: str | None
 
 def node_state_scan(spark: SparkSession, folder: str) -> DataFrame:
     """``id, rank, adj`` per saved-state line; fails quoting a damaged line."""
-    return state_text.node_state_scan(tables.state_lines(spark, folder))
+    return state_text.node_state_scan(tables.state_lines(spark, folder, "clean_state_lines"))
 
 
 def state_lines_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -72,10 +72,10 @@ def saved_state_ranks(spark: SparkSession, folder: str, threshold: float = 0.0,
 
 
 def rank_job(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """The whole program over the edge lines (alpha 0.1, 10 rounds, threshold 0)."""
+    """The whole program over the checked edge lines (alpha 0.1, 10 rounds, threshold 0)."""
     out = out_path or fresh_output_dir(spark, "rank-job")
     arguments.parse_job_args(str(ALPHA), str(ROUNDS), "0", folder, out)
-    jobs.rank_lines(tables.edge_lines(spark, folder), ALPHA, ROUNDS, 0.0, out)
+    jobs.rank_lines(tables.edge_lines(spark, folder, "clean_edge_lines"), ALPHA, ROUNDS, 0.0, out)
     return rank_text.read_rank_text(spark, out)
 
 

@@ -52,7 +52,7 @@ def edge_list_scan(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = parse_edge_lines(lines, line_col)
     guard = F.when(_malformed(F.col("reason")),
                    F.raise_error(F.concat(F.lit("malformed edge line ("), F.col("reason"),
-                                          F.lit("): "), F.to_json(F.array(F.col(line_col))))))
+                                          F.lit("): "), F.col(line_col))))
     checked = parsed.where(F.coalesce(guard.cast("boolean"), F.lit(True)))
     return checked.where(F.col("reason").isNull()).select("src", "dst")
 

@@ -15,7 +15,9 @@ from linkrank.functions.text import INT_TOKEN, strict_bigint, strict_double
 #: Audit reasons, in the order the checks run; a line reports the first failure.
 STATE_REASONS = ("no_final_space", "shape", "id_mismatch", "bad_rank", "bad_tag", "bad_target")
 
-_SHAPE = r"^(\S+)\t(\S+) (\S+) (\S+) ((\S+ )*)$"
+#: Both ids, the rank and the tag.  The targets behind them are split, not matched:
+#: a pattern that repeats once per target overflows the stack on long lines.
+_HEAD = r"\A(\S+)\t(\S+) (\S+) (\S+) "
 
 
 def parse_state_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -26,15 +28,16 @@ def parse_state_lines(lines: DataFrame, line_col: str = "line") -> DataFrame:
     ``adj`` keeps the written order, repeats included.
     """
     line = F.col(line_col)
-    part = [F.regexp_extract(line, _SHAPE, i) for i in range(1, 6)]
-    key_id, body_id, rank_text, tag, rest = part
-    targets = F.split(F.regexp_replace(rest, " $", ""), " ")
-    targets = F.when(rest == "", F.array().cast("array<string>")).otherwise(targets)
+    head, key_id, body_id, rank_text, tag = [F.regexp_extract(line, _HEAD, i) for i in range(5)]
+    rest = F.substring(line, F.length(head) + 1, F.length(line))
+    tokens = F.split(rest, " ", -1)
+    targets = F.slice(tokens, F.lit(1), F.size(tokens) - 1)
+    well_shaped = (head != "") & F.forall(targets, lambda t: t.rlike(r"\A\S+\z"))
     id1, id2 = strict_bigint(key_id), strict_bigint(body_id)
     rank = strict_double(rank_text)
     targets_ok = F.forall(targets, lambda t: t.rlike(INT_TOKEN) & t.try_cast("bigint").isNotNull())
     reason = (F.when(~line.endswith(" "), F.lit("no_final_space"))
-              .when(~line.rlike(_SHAPE), F.lit("shape"))
+              .when(~well_shaped, F.lit("shape"))
               .when(id1.isNull() | id2.isNull() | (id1 != id2), F.lit("id_mismatch"))
               .when(rank.isNull(), F.lit("bad_rank"))
               .when(tag != "true", F.lit("bad_tag"))
@@ -57,7 +60,7 @@ def node_state_scan(lines: DataFrame, line_col: str = "line") -> DataFrame:
     parsed = parse_state_lines(lines, line_col)
     guard = F.when(F.col("reason").isNotNull(),
                    F.raise_error(F.concat(F.lit("damaged state line ("), F.col("reason"),
-                                          F.lit("): "), F.to_json(F.array(F.col(line_col))))))
+                                          F.lit("): "), F.col(line_col))))
     return (parsed.where(F.coalesce(guard.cast("boolean"), F.lit(True)))
             .select("id", "rank", "adj"))
 

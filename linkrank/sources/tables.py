@@ -43,12 +43,14 @@ def vertices(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "vertices")
 
 
-def edge_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "edge_lines").select("line_id", "file", "line_no", "line")
+def edge_lines(spark: SparkSession, folder: str, name: str = "edge_lines") -> DataFrame:
+    """Lines of edge-list files; ``clean_edge_lines`` holds files checked before delivery."""
+    return read_table(spark, folder, name).select("line_id", "file", "line_no", "line")
 
 
-def state_lines(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "state_lines").select("line_id", "file", "line")
+def state_lines(spark: SparkSession, folder: str, name: str = "state_lines") -> DataFrame:
+    """Lines of a saved state; ``clean_state_lines`` comes from a writer that finished."""
+    return read_table(spark, folder, name).select("line_id", "file", "line")
 
 
 def topic_pages(spark: SparkSession, folder: str) -> DataFrame:

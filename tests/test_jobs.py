@@ -38,7 +38,7 @@ def test_rank_job_fails_on_malformed_line_and_writes_nothing(spark, scratch):
     out = os.path.join(scratch, "out")
     with pytest.raises(PySparkException) as err:
         jobs.rank_job(spark, "0.1", "2", "0", src, out)
-    assert '["7"]' in str(err.value)
+    assert "): 7" in str(err.value)
     assert not os.path.exists(out)
 
 

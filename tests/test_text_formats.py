@@ -6,7 +6,9 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from linkrank.functions.urls import url_key
 from linkrank.operators import engine, graph as g, rank
+from linkrank.plans import arguments
 from linkrank.sources import edge_text, rank_text, state_text
 
 
@@ -62,6 +64,37 @@ def test_state_audit_reasons(spark, line, reason):
     assert [r["reason"] for r in state_text.state_lines_audit(df).collect()] == [reason]
 
 
+def test_state_line_with_very_many_targets(spark, scratch):
+    state = spark.createDataFrame([(1, 0.5, list(range(100_000)))], "id BIGINT, rank DOUBLE, adj ARRAY<BIGINT>")
+    path = os.path.join(scratch, "state")
+    state_text.node_state_sink(state, path)
+    back = spark.read.text(path).withColumnRenamed("value", "line")
+    assert state_text.state_lines_audit(back).count() == 0
+    assert state_text.node_state_scan(back).collect() == state.collect()
+
+
+def test_errors_hold_the_line_as_it_is(spark):
+    with pytest.raises(PySparkException, match="1\t1 NaN true "):
+        state_text.node_state_scan(lines(spark, "1\t1 NaN true ")).collect()
+
+
+@pytest.mark.parametrize("alpha,iterations", [(".5", "10"), ("0.5", "10\n"), ("0,5", "10"), ("0.5", " 10")])
+def test_arguments_in_another_form_are_refused(spark, alpha, iterations):
+    with pytest.raises(ValueError):
+        arguments.parse_job_args(alpha, iterations, "0", "in", "out")
+    row = spark.range(1).selectExpr("id AS run_id", "current_timestamp() AS submitted_at", "'0' AS threshold",
+                                    "'in' AS in_path", "'out' AS out_path").withColumns(
+        {"alpha": F.lit(alpha), "iterations": F.lit(iterations)})
+    assert not arguments.job_args_check(row).first()["accepted"]
+
+
+def test_address_keys(spark):
+    urls = {"HTTPS://Host?Q": "https://host?Q", " https://H.x/A/ ": "https://h.x/A", "http://H/": "http://h/",
+            "http://H?a/": "http://h?a/", "No/Scheme/": "No/Scheme/", "http://H/a?B/": "http://h/a?B"}
+    rows = spark.createDataFrame([(u,) for u in urls], "url STRING")
+    assert [r[0] for r in rows.select(url_key(F.col("url"))).collect()] == list(urls.values())
+
+
 def test_trusted_state_drops_conflicts(spark):
     df = lines(spark, "1\t1 0.5 true 2 ", "1\t1 0.5 true 2 ", "2\t2 0.1 true ", "2\t2 0.2 true ",
                "3\t3 0.")
