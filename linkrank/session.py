@@ -6,7 +6,7 @@ from __future__ import annotations
 import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
@@ -42,6 +42,22 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
 
 
+def delete_checkpoint(frame: DataFrame) -> None:
+    """Delete the files behind a frame that ``checkpoint()`` returned, once nothing
+    will read it any more."""
+    sc = frame.sparkSession.sparkContext
+    file = frame._jdf.queryExecution().analyzed().rdd().getCheckpointFile()
+    if file.isDefined():
+        path = sc._jvm.org.apache.hadoop.fs.Path(file.get())
+        path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder on its (Hadoop-compatible) file system."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(p).isDirectory()
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Partition count used for every table that joins on a vertex id, so that
     cached graph tables and per-round ranks stay co-partitioned."""
@@ -49,8 +65,9 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 @contextmanager
-def fixed_plan(spark: SparkSession):
-    """Plan and run the enclosed actions without adaptive re-planning.
+def fixed_plan(spark: SparkSession, partitions: int):
+    """Plan and run the enclosed actions without adaptive re-planning, shuffling into
+    ``partitions`` partitions.
 
     An adaptive plan reports no output partitioning, so a frame checkpointed
     under it forgets that it is hash-partitioned on the vertex id, and every
@@ -58,10 +75,12 @@ def fixed_plan(spark: SparkSession):
     shape (co-partitioned joins around one exchange of partial sums), so they
     lose nothing by running with a static plan.
     """
-    key = "spark.sql.adaptive.enabled"
-    previous = spark.conf.get(key)
-    spark.conf.set(key, "false")
+    wanted = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions)}
+    previous = {key: spark.conf.get(key) for key in wanted}
+    for key, value in wanted.items():
+        spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(key, previous)
+        for key, value in previous.items():
+            spark.conf.set(key, value)

@@ -19,20 +19,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators import engine
-from linkrank.session import path_exists
+from linkrank.session import is_folder, path_exists
 from linkrank.sources import edge_text
 from linkrank.sources.tables import LINK_COLUMNS
 
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Stream the Parquet table ``{folder}/{name}.parquet`` (new files matching
-    the name are picked up as they arrive)."""
+    """Stream the Parquet table ``{folder}/{name}.parquet``.  A table that is a folder
+    of part files delivers new files as they arrive."""
     path = f"{folder.rstrip('/')}/{name}.parquet"
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    if is_folder(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(folder)
 
 
 def _run(writer, available_now: bool) -> StreamingQuery:
@@ -87,15 +89,14 @@ def start_first_seen(links: DataFrame, out: str, checkpoint: str,
                 .option("checkpointLocation", checkpoint), available_now)
 
 
-def start_late_links(links: DataFrame, out: str, checkpoint: str, lateness: str = "1 day",
+def start_late_links(links: DataFrame, out: str, checkpoint: str,
                      available_now: bool = False) -> StreamingQuery:
     """Append link rows that arrived more than a day after their fetch, each
-    link id once.  Replays carry the same ``ingested_at``, so de-duplication
-    state only needs to outlive a watermark on it."""
+    link id once.  Rows may come in any order, so no watermark ends the
+    de-duplication; its state holds the late links alone."""
     lag = F.unix_micros(F.col("ingested_at")) - F.unix_micros(F.col("fetched_at"))
-    late = (links.withWatermark("ingested_at", lateness)
-            .dropDuplicatesWithinWatermark(["link_id"])
-            .where(F.col("fetched_at").isNotNull() & (lag > F.lit(86_400 * 1_000_000)))
+    late = (links.where(F.col("fetched_at").isNotNull() & (lag > F.lit(86_400 * 1_000_000)))
+            .dropDuplicates(["link_id"])
             .select("link_id", "src", "dst", "fetched_at", "ingested_at",
                     F.floor(lag / F.lit(1_000_000)).cast("long").alias("lag_seconds")))
     return _run(late.writeStream.format("parquet").outputMode("append")
@@ -131,15 +132,16 @@ def start_links_per_hour(links: DataFrame, out: str, table: str, checkpoint: str
     De-duplicated rows are kept in a table partitioned by fetch day, so a row
     arriving days late still finds (and updates) its hour; each batch recounts
     only the hours it touched, reading only their days, with a distributed
-    aggregation."""
+    aggregation.  The hours come from the batch itself, so a batch that was stored
+    before a stop is still counted when it is run again."""
     hour = F.floor(F.unix_seconds(F.col("fetched_at")) / 3600).cast("long")
     rows = links.where(F.col("fetched_at").isNotNull()).select(
         "link_id", "src", "dst", hour.alias("hour"), F.floor(hour / 24).cast("long").alias("day"))
 
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        added = _append_new_links(batch, table, partition="day")
-        touched = added.select("day", "hour").distinct().collect()
+        _append_new_links(batch, table, partition="day")
+        touched = batch.select("day", "hour").distinct().collect()
         if not touched:
             return
         days = sorted({r["day"] for r in touched})
@@ -184,12 +186,14 @@ def start_rank_refresh(links: DataFrame, table: str, out: str, checkpoint: str,
     New link ids are appended to a durable link table; the graph is rebuilt
     from it and ranked starting from the previously published ranks (new pages
     start at 0 and the missing mass makes the total one again), stopping once
-    a round changes ranks by less than ``tolerance`` or after ``rounds``."""
+    a round changes ranks by less than ``tolerance`` or after ``rounds``.  A batch
+    whose links are already stored is ranked all the same: an earlier attempt may
+    have stopped before it published."""
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        added = _append_new_links(batch.select("link_id", "src", "dst"), table)
-        if added.isEmpty() and path_exists(spark, out):
+        if batch.isEmpty():
             return
+        _append_new_links(batch.select("link_id", "src", "dst"), table)
         pairs = spark.read.parquet(table).select("src", "dst")
         init = None
         if path_exists(spark, out):

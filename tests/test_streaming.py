@@ -81,3 +81,21 @@ def test_edge_lines_stream_matches_batch_split(spark, scratch):
     assert streamed.exceptAll(good.select("file", "line_no", "src", "dst")).count() == 0
     assert streamed.count() == good.count()
     assert spark.read.parquet(out + "/quarantine").count() == bad.count()
+
+
+def test_nothing_is_lost_after_a_stop_or_out_of_order(spark, scratch):
+    """The second run finds all links stored, as after a stop before the counts were
+    written; late rows arrive newest first, in a table of several files."""
+    rows = [row for batch in _rows() for row in batch]
+    t0 = rows[0][5]
+    late = [(100 + day, 1, 2, None, None, t0, t0 + dt.timedelta(days=day)) for day in (9, 5, 2)]
+    for row in late:
+        _feed(spark, scratch, [row])
+    out = {name: os.path.join(scratch, name) for name in ("late", "table", "first", "second")}
+    stream = lambda: s.table_stream(spark, scratch, "links", max_files=1)
+    s.start_late_links(stream(), out["late"], out["late"] + "_ck", available_now=True).awaitTermination()
+    assert sorted(r["link_id"] for r in spark.read.parquet(out["late"]).collect()) == [102, 105, 109]
+    for name in ("first", "second"):
+        s.start_links_per_hour(stream(), out[name], out["table"], out[name] + "_ck", True).awaitTermination()
+        hourly = s.read_links_per_hour(spark, out[name]).collect()
+        assert [(r["links"], r["links_out"], r["pages"]) for r in hourly] == [(3, 3, 1)]
