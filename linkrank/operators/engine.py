@@ -39,10 +39,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_dir, fixed_plan, shuffle_partitions
+from linkrank.session import checkpoint_dir, delete_checkpoint, fixed_plan, shuffle_partitions
 
 #: Upper bound on the number of hot sources whose ranks are broadcast each round.
 DEFAULT_HOT_LIMIT = 100_000
+#: Distinct links that one partition holds at most, on average.
+PARTITION_LINKS = 4_000_000
 
 
 @dataclass
@@ -121,12 +123,13 @@ def build_graph(pairs: DataFrame, *, group: str | None = None, weight: str | Non
     """
     spark = pairs.sparkSession
     keys = [group] if group else []
-    parts = partitions or shuffle_partitions(spark)
     w = F.col(weight).cast("double") if weight else F.lit(1.0)
 
-    links = pairs.select(*keys, "src", "dst", w.alias("w"))
+    links = (pairs.select(*keys, "src", "dst", w.alias("w"))
+             .groupBy(*keys, "src", "dst").agg(F.sum("w").alias("w")).persist())
+    parts = partitions or max(shuffle_partitions(spark), math.ceil(links.count() / PARTITION_LINKS))
     is_edge = (F.col("dst") != F.lit(no_edge_id)) if no_edge_id is not None else F.lit(True)
-    edges = links.where(is_edge).groupBy(*keys, "src", "dst").agg(F.sum("w").alias("w")).persist()
+    edges = links.where(is_edge)
 
     ends = links.select(*keys, F.explode(F.array("src", "dst")).alias("id"))
     if extra_vertices is not None:
@@ -141,7 +144,7 @@ def build_graph(pairs: DataFrame, *, group: str | None = None, weight: str | Non
         table = table.join(jump.select(*keys, "id", F.col("jump").cast("double")), keys + ["id"], "left")
     if init is not None:
         table = table.join(init.select(*keys, "id", F.col("init").cast("double")), keys + ["id"], "left")
-    table = table.repartition(parts, *keys, "id").persist()
+    table = table.repartition(parts, *keys, "id").sortWithinPartitions(*keys, "id").persist()
 
     jump_sum = [F.sum("jump").alias("jump_total")] if jump is not None else []
     stats = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("fanout").alias("rows"),
@@ -162,9 +165,9 @@ def build_graph(pairs: DataFrame, *, group: str | None = None, weight: str | Non
         placed = edges.join(hot_sources, keys + ["src"], "left_anti")
         hot_edges = edges.join(hot_sources, keys + ["src"], "left_semi").persist()
         hot_edges.count()
-    placed = placed.repartition(parts, *keys, "src").persist()
+    placed = placed.repartition(parts, *keys, "src").sortWithinPartitions(*keys, "src").persist()
     placed.count()
-    edges.unpersist()
+    links.unpersist()
 
     cached = [table, placed] + ([hot_edges] if hot_edges is not None else [])
     return LinkGraph(vertices=table, edges=placed, hot_edges=hot_edges, hot_sources=hot_sources,
@@ -216,7 +219,7 @@ def propagate(state: RankState, *, track: bool = False) -> DataFrame:
     keys = graph.keys
     share = state.frame.where(F.col("deg") > 0).select(
         *keys, F.col("id").alias("src"), (state.rank() / F.col("deg")).alias("share"))
-    contrib = graph.edges.join(share.hint("shuffle_hash"), keys + ["src"]).select(
+    contrib = graph.edges.join(share.hint("merge"), keys + ["src"]).select(
         *keys, F.col("dst").alias("id"), (F.col("share") * F.col("w")).alias("x"))
     if graph.hot_edges is not None:
         hot_share = share.join(graph.hot_sources, keys + ["src"], "left_semi")
@@ -226,7 +229,7 @@ def propagate(state: RankState, *, track: bool = False) -> DataFrame:
     inflow = contrib.groupBy(*keys, "id").agg(F.sum("x").alias("inflow"))
     carry = [*keys, "id", "deg"] + (["jump"] if graph.has_jump else [])
     left = state.frame.select(*carry, *([state.rank().alias("prev")] if track else []))
-    return left.join(inflow.hint("shuffle_hash"), keys + ["id"], "left").select(
+    return left.join(inflow.hint("merge"), keys + ["id"], "left").select(
         *carry, F.coalesce(F.col("inflow"), F.lit(0.0)).alias("s"),
         *(["prev"] if track else []))
 
@@ -251,7 +254,7 @@ def step(state: RankState, alpha: float | Column, *, track: bool = False) -> Ran
     spark = graph.vertices.sparkSession
     checkpoint_dir(spark)
     obs = Observation(f"round_{state.round + 1}")
-    with fixed_plan(spark):
+    with fixed_plan(spark, graph.partitions):
         nxt = propagate(state, track=track).observe(obs, *_group_sums(graph, F.col("s"), "total"))
         frame = nxt.checkpoint(eager=True)
     totals = _read_group_sums(graph, obs.get, "total")
@@ -293,7 +296,8 @@ def iterate(graph: LinkGraph, alpha: float | Column, iterations: int, *,
 
     With a ``tolerance``, stop after the first round whose L1 change (summed
     over all vertices, per group; all groups must pass) is below it.
-    ``on_round`` sees every round's state, with its statistics when tracking.
+    ``on_round`` sees every round's state, with its statistics when tracking; it must
+    read the state at once, as a round's checkpoint goes when the next one is written.
     The returned state reads only its checkpoint, so with ``release`` the
     graph's cached tables are dropped once at least one round has run.
     """
@@ -302,7 +306,9 @@ def iterate(graph: LinkGraph, alpha: float | Column, iterations: int, *,
     state = start_state(graph)
     want_stats = track or tolerance is not None
     for _ in range(iterations):
-        state = step(state, alpha, track=want_stats)
+        before, state = state, step(state, alpha, track=want_stats)
+        if before.round > 0:
+            delete_checkpoint(before.frame)
         stats = round_stats(state) if want_stats else None
         if on_round is not None:
             on_round(state, stats)
@@ -325,10 +331,11 @@ def check_alpha(alpha: float) -> float:
 def rank_graph(graph: LinkGraph, alpha: float | Column, iterations: int, *,
                tolerance: float | None = None) -> DataFrame:
     """``[group,] id, rank`` after ``iterations`` rounds (K = 0 leaves the
-    placeholder rank 1.0 on every vertex, as a freshly built state has)."""
+    placeholder rank 1.0 on every vertex, as a freshly built state has, or the
+    starting ranks that the graph carries)."""
     if isinstance(alpha, (int, float)):
         alpha = check_alpha(alpha)
-    if iterations == 0:
+    if iterations == 0 and not graph.has_init:
         return graph.vertices.select(*graph.keys, "id", F.lit(1.0).alias("rank"))
     return iterate(graph, alpha, iterations, tolerance=tolerance).ranks()
 

@@ -94,10 +94,9 @@ def adjacency_list(pairs: DataFrame, no_edge_id: int | None = -1) -> DataFrame:
     The list of one vertex is necessarily one row; list fragments are merged
     after map-side partial aggregation, so only the final row is whole.
     """
-    targets = pairs.select(F.col("src").alias("id"),
-                           F.when(_is_edge(no_edge_id), F.col("dst")).alias("t"))
-    targets = targets.unionByName(pairs.select(F.col("dst").alias("id"),
-                                               F.lit(None).cast("long").alias("t")))
+    targets = pairs.select(F.explode(F.array(
+        F.struct(F.col("src").alias("id"), F.when(_is_edge(no_edge_id), F.col("dst")).alias("t")),
+        F.struct(F.col("dst").alias("id"), F.lit(None).cast("long").alias("t")))).alias("e")).select("e.*")
     return targets.groupBy("id").agg(F.sort_array(F.collect_list("t")).alias("adj")).select(
         "id", F.lit(1.0).alias("rank"), "adj")
 

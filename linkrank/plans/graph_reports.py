@@ -21,6 +21,11 @@ def _pairs(spark: SparkSession, folder: str) -> DataFrame:
     return tables.graph_links(spark, folder)
 
 
+def _raw_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Replays included, for reports that they cannot change."""
+    return tables.links(spark, folder).select("src", "dst")
+
+
 def link_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """One row per link id with every column as recorded."""
     return tables.distinct_links(tables.links(spark, folder))
@@ -32,11 +37,11 @@ def link_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def vertex_set(spark: SparkSession, folder: str) -> DataFrame:
-    return g.vertex_set(_pairs(spark, folder))
+    return g.vertex_set(_raw_pairs(spark, folder))
 
 
 def vertex_count(spark: SparkSession, folder: str) -> DataFrame:
-    return g.vertex_count(_pairs(spark, folder))
+    return g.vertex_count(_raw_pairs(spark, folder))
 
 
 def adjacency_list(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +57,7 @@ def in_degree(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dangling_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    return g.dangling_vertices(_pairs(spark, folder))
+    return g.dangling_vertices(_raw_pairs(spark, folder))
 
 
 def source_only_vertices(spark: SparkSession, folder: str) -> DataFrame:
@@ -60,7 +65,8 @@ def source_only_vertices(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def self_links(spark: SparkSession, folder: str) -> DataFrame:
-    return g.self_links(_pairs(spark, folder))
+    rows = tables.links(spark, folder).select("link_id", "src", "dst")
+    return g.self_links(tables.distinct_links(rows.where("src = dst")))
 
 
 def repeated_links(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,7 +17,8 @@ from pyspark.sql.window import Window
 from linkrank.functions.text import trim_space
 from linkrank.functions.urls import url_host
 from linkrank.operators import engine, fetches, graph as g, rank, stats
-from linkrank.session import fresh_output_dir
+from linkrank.plans import saved_rounds
+from linkrank.session import checkpoint_dir, fresh_output_dir
 from linkrank.sources import tables
 
 ALPHA = 0.1
@@ -111,20 +112,67 @@ def rank_convergence_trace(spark: SparkSession, folder: str, rounds: int = 30) -
 def rank_rounds(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
     """Rank of every page after each round, with that round's missing mass.
 
-    Each round is saved as a Parquet snapshot ``{out_path}/round=k`` of
-    ``id, rank, missing_mass``, from which a later run can resume; the result is
-    read back from the snapshots.
+    Each round is saved as a Parquet snapshot ``{out_path}/round=k``, adjacency
+    included, from which ``saved_rounds.resume`` can go on; the result is read back
+    from the snapshots.
     """
     out = out_path or fresh_output_dir(spark, "rounds")
-    graph = link_graph(spark, folder)
+    adjacency = g.adjacency_list(tables.graph_links(spark, folder)).select("id", "adj")
+    engine.iterate(link_graph(spark, folder), ALPHA, ROUNDS,
+                   on_round=saved_rounds.saver(adjacency.checkpoint(), out))
+    return (spark.read.parquet(out)
+            .select(F.col("round").cast("int"), F.col("node_id").alias("id"), "rank", "missing_mass"))
 
-    def save(state, _stats):
-        (state.ranks().withColumn("missing_mass", F.lit(state.mass[None]))
-         .write.mode("errorifexists").parquet(f"{out}/round={state.round}"))
 
-    engine.iterate(graph, ALPHA, ROUNDS, on_round=save)
-    return (spark.read.parquet(out)
-            .select(F.col("round").cast("int"), "id", "rank", "missing_mass"))
+def rank_resume_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Finish a run that stopped after some of its rounds: ``id, resumed_from, rank``."""
+    return saved_rounds.resume(tables.read_table(spark, folder, "round_states"), ALPHA, ROUNDS,
+                               fresh_output_dir(spark, "resumed-rounds"))
+
+
+def top_rank_sources(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
+    """The ``k`` sources that pass most rank to each page, to explain its rank:
+    ``id, position, src, links, flow, share``.
+
+    Spark keeps only the first ``k`` rows per target before it shuffles, and totals are
+    partial sums, so a hub's sources never meet in one task."""
+    links = (tables.graph_links(spark, folder).where("dst <> -1")
+             .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")))
+    passed = (links.groupBy("src").agg(F.sum("links").alias("degree"))
+              .join(link_ranks(spark, folder).withColumnRenamed("id", "src"), "src")
+              .select("src", (F.col("rank") / F.col("degree")).alias("each")))
+    flows = links.join(passed, "src").select(
+        F.col("dst").alias("id"), "src", "links", (F.col("each") * F.col("links")).alias("flow"))
+    totals = flows.groupBy("id").agg(F.sum("flow").alias("total"))
+    order = Window.partitionBy("id").orderBy(F.desc("flow"), "src")
+    return (flows.withColumn("position", F.row_number().over(order)).where(F.col("position") <= k)
+            .join(totals, "id")
+            .select("id", "position", "src", "links", "flow", (F.col("flow") / F.col("total")).alias("share")))
+
+
+def hub_authority_scores(spark: SparkSession, folder: str, rounds: int = 20) -> DataFrame:
+    """``id, authority, hub``: good authorities are linked from good hubs, and good
+    hubs link to good authorities.  Both scores add up to 1."""
+    checkpoint_dir(spark)
+    pairs = tables.graph_links(spark, folder).groupBy("src", "dst").agg(
+        F.count(F.lit(1)).cast("double").alias("links")).checkpoint()
+    edges = pairs.where("dst <> -1")
+
+    def passed_on(scores: DataFrame, start: str, end: str) -> DataFrame:
+        """Sum the scores at one end of every link at its other end, scaled to 1."""
+        sums = (edges.join(scores, edges[start] == scores["id"])
+                .groupBy(F.col(end).alias("id")).agg(F.sum(F.col("links") * F.col("score")).alias("score"))
+                .checkpoint())
+        total = sums.agg(F.sum("score")).first()[0] or 1.0
+        return sums.select("id", (F.col("score") / total).alias("score"))
+
+    hubs = g.vertex_set(pairs).withColumn("score", F.lit(1.0))
+    authorities = hubs
+    for _ in range(rounds):
+        authorities = passed_on(hubs, "src", "dst")
+        hubs = passed_on(authorities, "dst", "src")
+    return (g.vertex_set(pairs).join(authorities.withColumnRenamed("score", "authority"), "id", "left")
+            .join(hubs.withColumnRenamed("score", "hub"), "id", "left").fillna(0.0, ["authority", "hub"]))
 
 
 def rank_alpha_sweep(spark: SparkSession, folder: str,

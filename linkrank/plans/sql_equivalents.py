@@ -8,6 +8,8 @@ common table expressions.
 
 from __future__ import annotations
 
+from linkrank.plans.change_reports import LINK_CHANGES, RANK_DIFF
+
 _LINKS = "l AS (SELECT DISTINCT ON (link_id) link_id, src, dst, rel, fetched_at FROM links)"
 _VERTS = "v AS (SELECT src AS id FROM l UNION SELECT dst FROM l)"
 _EDGES = "e AS (SELECT src, dst FROM l WHERE dst <> -1)"
@@ -145,16 +147,16 @@ HOST_LINK_GRAPH = _with(_LINKS, _HOSTS) + (
     "SELECT a.host AS src_host, b.host AS dst_host, count(*) AS links FROM l "
     "JOIN h a ON a.id = l.src JOIN h b ON b.id = l.dst "
     "WHERE l.dst <> -1 AND a.host IS NOT NULL AND b.host IS NOT NULL GROUP BY 1, 2")
-JOB_ARGS_CHECK = """
+JOB_ARGS_CHECK = r"""
 WITH c AS (
   SELECT run_id, submitted_at, in_path, out_path,
-    regexp_full_match(trim(alpha, ' \t\n\r'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    regexp_full_match(trim(alpha, ' \t\n\r'), '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
       AND TRY_CAST(trim(alpha, ' \t\n\r') AS DOUBLE) BETWEEN 0 AND 1 AS a_ok,
     TRY_CAST(trim(alpha, ' \t\n\r') AS DOUBLE) AS a_v,
     regexp_full_match(iterations, '[+-]?[0-9]+')
       AND TRY_CAST(iterations AS HUGEINT) BETWEEN 0 AND 2147483647 AS i_ok,
     TRY_CAST(iterations AS HUGEINT) AS i_v,
-    regexp_full_match(trim(threshold, ' \t\n\r'), '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?')
+    regexp_full_match(trim(threshold, ' \t\n\r'), '[+-]?[0-9]+(\.[0-9]*)?([eE][+-]?[0-9]+)?')
       AND isfinite(TRY_CAST(trim(threshold, ' \t\n\r') AS DOUBLE)) AS t_ok,
     TRY_CAST(trim(threshold, ' \t\n\r') AS DOUBLE) AS t_v,
     in_path IS NOT NULL AND in_path <> '' AS p_ok,
@@ -195,4 +197,6 @@ BY_QUERY = {
     "rank_invariants_check": RANK_INVARIANTS_CHECK, "host_rank_totals": HOST_RANK_TOTALS,
     "top_pages_per_host": TOP_PAGES_PER_HOST, "host_link_graph": HOST_LINK_GRAPH,
     "job_args_check": JOB_ARGS_CHECK,
+    "rank_diff": RANK_DIFF,
+    "link_changes": LINK_CHANGES,
 }

@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("links", "vertices", "edge_lines", "state_lines", "topic_pages", "job_args")
+TABLES = ("links", "vertices", "edge_lines", "state_lines", "topic_pages", "job_args", "saved_ranks")
 
 
 def duckdb_rows(folder: str, sql: str) -> list[tuple]:

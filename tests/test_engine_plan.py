@@ -17,7 +17,7 @@ def test_round_has_one_exchange_and_no_python(spark):
     sizes = []
     for _ in range(3):
         state = engine.step(state, 0.1)
-        with fixed_plan(spark):
+        with fixed_plan(spark, graph.partitions):
             plan = _plan(engine.propagate(state))
         round_part = plan.split("InMemoryRelation")[0]
         assert round_part.count("Exchange") == 1
