@@ -10,7 +10,7 @@
    become candidates.  At similarity 0.8 a pair escapes all bands about once in
    a hundred thousand times; at 0.4 it meets in one about once in 25.
 4. *Pivots.*  A band does not compare all its members.  Its members take turns as
-   pivots, few in the first round and eight times as many in each next one, and a
+   pivots, one in the first round and 32 times as many by each next one, and a
    pivot meets only members that are not yet in its component.  A group of near copies
    thus merges after a few comparisons each, while every pair that stays apart
    has been compared.
@@ -37,7 +37,7 @@ BASE = 1.001
 RATE = 20.0
 LEVELS = (1 << 16) - 2
 BANDS, BAND_ROWS = 64, 8
-PIVOT_GROWTH = 8
+PIVOT_GROWTH = 32
 #: Log-likelihood ratio beyond which a pair counts as clearly below the wanted
 #: similarity (six standard deviations).
 CLEARLY = 18.0
@@ -92,13 +92,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
         placed = members.where(F.col("turn") >= now).join(labels, "node")
         pivots = placed.where(F.col("turn") == now).select(
             "band", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
+        met = F.struct("node", "label"), F.struct(F.col("pivot").alias("node"), F.col("pivot_label").alias("label"))
         pairs = (placed.join(pivots, "band")
-                 .where("label <> pivot_label AND (turn > {0} OR node < pivot)".format(now))
-                 .select(F.least("node", "pivot").alias("a"), F.greatest("node", "pivot").alias("b"))
+                 .where(f"label <> pivot_label AND (turn > {now} OR node < pivot)")
+                 .select(F.least(*met).alias("a"), F.greatest(*met).alias("b"))
+                 .select("a.node", "b.node", "a.label", "b.label").toDF("a", "b", "label_a", "label_b")
                  .distinct())
         links = _verified(pairs, texts, shingle_words, percent)
-        for end in ("a", "b"):
-            links = links.join(labels, links[end] == labels.node).withColumn(end, F.col("label")).select("a", "b")
         labels = merge_labels(labels, links)
 
     linked = (sketches.join(classes, "set_id", "left")
@@ -202,7 +202,7 @@ def _sketches(shingle_words: int) -> Callable:
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose full shingle sets are similar enough."""
+    """The labels, as ``a`` and ``b``, of the pairs whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text_a"):
             first, second = (
@@ -219,7 +219,7 @@ def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: i
                 one, two = left[left_at[i]:left_at[i + 1]], right[right_at[i]:right_at[i + 1]]
                 common = len(np.intersect1d(one, two, assume_unique=True))
                 similar[i] = 100 * common >= percent * (len(one) + len(two) - common)
-            yield pa.record_batch({"a": batch.column("a"), "b": batch.column("b")}).filter(pa.array(similar))
+            yield pa.record_batch({"a": batch.column("label_a"), "b": batch.column("label_b")}).filter(pa.array(similar))
 
     for end in ("a", "b"):
         pairs = pairs.join(texts.select(*(F.col(c).alias(f"{c}_{end}") for c in texts.columns)),
