@@ -31,6 +31,17 @@ def merge_current_links(current: DataFrame, batch: DataFrame) -> DataFrame:
     return latest_fetch_rows(current.unionByName(batch.select(*current.columns)))
 
 
+def store_merged(batch: DataFrame, current: str | None, target: str) -> str:
+    """Merge ``batch`` into the current-links table stored in ``current`` (None: there
+    is none yet) and store the result in the new folder ``target``, which is returned.
+    The old table stays as it is, so its readers and a failed merge never see half a table."""
+    batch = batch.select("link_id", "src", "dst", "fetched_at")
+    merged = (latest_fetch_rows(batch) if current is None else
+              merge_current_links(batch.sparkSession.read.parquet(current), batch))
+    merged.write.parquet(target)
+    return target
+
+
 def current_adjacency(current: DataFrame, no_edge_id: int | None = -1) -> DataFrame:
     """``id, fetched_at, adj, n_links`` per page of a current-links table: the
     ascending targets of its latest fetch (repeats kept, marker rows dropped)."""

@@ -1,21 +1,15 @@
-"""Bounded-memory summaries: distinct counts, heavy hitters and samples.
+"""Bounded-memory summaries: distinct counts and samples.
 
 * Distinct counts use Spark's HyperLogLog sketches (``hll_sketch_agg``).  A
   sketch is a small binary value; sketches of disjoint slices merge with
   ``hll_union_agg`` into a sketch of the whole, and duplicates never inflate
   the estimate.
-* Heavy hitters use the Misra-Gries summary with ``k`` counters, built per
-  partition in Arrow batches (``mapInPandas``) and merged by adding counters.
-  Every count is underestimated by at most ``n / (k + 1)`` for ``n`` items.
 * Samples keep a row when a seeded hash of its key falls below the rate, so
   the same key is in or out everywhere, independently of order.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -38,41 +32,6 @@ def approx_distinct(values: Column, lg_k: int = HLL_LG_K) -> Column:
     return F.hll_sketch_estimate(F.hll_sketch_agg(values, lg_k)).cast("double")
 
 
-def _misra_gries(k: int, column: str):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counters = pd.Series(dtype="int64")
-        seen = 0
-        for batch in batches:
-            seen += len(batch)
-            counts = batch[column].value_counts()
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        out = pd.DataFrame({"value": counters.index.astype("int64"),
-                            "count": counters.values.astype("int64"),
-                            "seen": 0})
-        yield pd.concat([out, pd.DataFrame({"value": [0], "count": [0], "seen": [seen]})],
-                        ignore_index=True)
-    return summarise
-
-
-def heavy_hitters(frame: DataFrame, column: str, k: int) -> tuple[DataFrame, DataFrame]:
-    """``(counts, total)``: lower-bound counts ``value, count`` of the values
-    that survive a ``k``-counter Misra-Gries summary, and a one-row ``n``.
-
-    Each partition keeps at most ``k`` counters; the merged counts undercount
-    any value by at most ``n / (k + 1)``, so every value with a true count
-    above that bound is present.
-    """
-    parts = frame.select(F.col(column).cast("long").alias("value")).mapInPandas(
-        _misra_gries(k, "value"), "value LONG, count LONG, seen LONG")
-    counts = (parts.where(F.col("count") > 0).groupBy("value")
-              .agg(F.sum("count").alias("count")))
-    total = parts.agg(F.sum("seen").alias("n"))
-    return counts, total
-
-
 def hash_sample(frame: DataFrame, key: str, fraction: float, seed: int) -> DataFrame:
     """Rows whose ``key`` hashes (with ``seed``) below ``fraction``: each key
     is kept with probability ``fraction``, all its rows together."""

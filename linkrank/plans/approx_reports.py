@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 
 from linkrank.operators import engine, fetches, rank, sketches, walks
 from linkrank.plans.rank_runs import ALPHA, ROUNDS
+from linkrank.session import fresh_output_dir
 from linkrank.sources import tables
 
-#: Counters per partition for heavy in-degree: undercount at most edges / 2001.
-HEAVY_COUNTERS = 2000
+#: Pages that the search for heavy in-degrees keeps counters for, and those it returns.
+#: At most 100 pages can each receive 1 % of all rows.
+HEAVY_COUNTERS = 100_000
+HEAVY_CANDIDATES = 1000
 
 
 def approx_vertex_count(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,18 +35,20 @@ def approx_pages_fetched_per_day(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def approx_top_in_degree(spark: SparkSession, folder: str, share: float = 0.01) -> DataFrame:
-    """``id, in_degree_estimate`` of every page receiving at least ``share`` of
-    all links, from mergeable Misra-Gries summaries.
-
-    Estimates undercount by at most ``E / (HEAVY_COUNTERS + 1)`` (0.0005 E);
-    a page is reported when its estimate reaches ``share - 0.0005``, which
-    keeps every page at ``share`` and none below ``share - 0.001``."""
-    edges = tables.graph_links(spark, folder).where(F.col("dst") != -1)
-    counts, total = sketches.heavy_hitters(edges, "dst", HEAVY_COUNTERS)
-    slack = 1.0 / (HEAVY_COUNTERS + 1)
-    cut = total.select((F.col("n") * F.lit(share - slack)).alias("cut")).scalar()
-    return counts.where(F.col("count") >= cut).select(
-        F.col("value").alias("id"), F.col("count").alias("in_degree_estimate"))
+    """``id, in_degree_estimate`` of every page receiving at least ``share`` of all links.
+
+    One pass finds candidates with a frequent-items sketch and the number of links with
+    a HyperLogLog sketch (0.4 % standard error).  Replays can only raise a page's count in
+    the sketch, so no page is missed.  Distinct links are then counted for the
+    candidates alone; a page is reported from 0.95 ``share`` on."""
+    edges = tables.links(spark, folder).where(F.col("dst") != -1)
+    found = edges.agg(F.expr(f"approx_top_k(dst, {HEAVY_CANDIDATES}, {HEAVY_COUNTERS})").alias("top"),
+                      sketches.approx_distinct(F.col("link_id")).alias("n")).first()
+    least = 0.95 * share * (found["n"] or 0)
+    candidates = [r["item"] for r in found["top"] or [] if r["count"] >= least]
+    return (edges.where(F.col("dst").isin(candidates)).select("dst", "link_id").distinct()
+            .groupBy(F.col("dst").alias("id")).agg(F.count(F.lit(1)).alias("in_degree_estimate"))
+            .where(F.col("in_degree_estimate") >= least))
 
 
 def approx_rank_quantiles(spark: SparkSession, folder: str,
@@ -73,6 +78,15 @@ def monte_carlo_rank(spark: SparkSession, folder: str, walkers: int = 200) -> Da
 
 
 def adjacency_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """``id, fetched_at, adj, n_links``: each page's links from its latest fetch."""
-    rows = tables.links(spark, folder).select("link_id", "src", "dst", "fetched_at")
-    return fetches.current_adjacency(fetches.latest_fetch_rows(rows))
+    """``id, fetched_at, adj, n_links``: each page's links from its latest fetch.
+
+    Links are merged into a stored table of current links month by month, as they
+    were ingested."""
+    rows = tables.links(spark, folder)
+    month = F.trunc(tables.utc_date("ingested_at"), "month")
+    current = None
+    for r in rows.select(month.alias("month")).distinct().orderBy("month").collect():
+        current = fetches.store_merged(rows.where(month.eqNullSafe(F.lit(r["month"]))), current,
+                                       fresh_output_dir(spark, "current-links"))
+    stored = fetches.latest_fetch_rows(rows) if current is None else spark.read.parquet(current)
+    return fetches.current_adjacency(stored)

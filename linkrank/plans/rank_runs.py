@@ -16,7 +16,7 @@ from pyspark.sql.window import Window
 
 from linkrank.functions.text import trim_space
 from linkrank.functions.urls import url_host
-from linkrank.operators import engine, fetches, graph as g, rank, stats
+from linkrank.operators import engine, fetches, graph as g, rank, shared_rounds, stats
 from linkrank.plans import saved_rounds
 from linkrank.session import checkpoint_dir, fresh_output_dir
 from linkrank.sources import tables
@@ -178,13 +178,9 @@ def hub_authority_scores(spark: SparkSession, folder: str, rounds: int = 20) ->
 def rank_alpha_sweep(spark: SparkSession, folder: str,
                      alphas: tuple[float, ...] = (0.1, 0.15, 0.2, 0.5)) -> DataFrame:
     """Ranks under several jump probabilities in one job: ``alpha, id, rank``.
-    The graph is laid out once per alpha value and all runs share every round."""
-    for a in alphas:
-        engine.check_alpha(a)
-    pairs = tables.graph_links(spark, folder).select(
-        F.explode(F.array(*[F.lit(float(a)) for a in alphas])).alias("alpha"), "src", "dst")
-    graph = engine.build_graph(pairs, group="alpha")
-    return engine.iterate(graph, F.col("alpha"), ROUNDS).ranks()
+    All runs share one edge table and every round."""
+    ranks = shared_rounds.rank_columns(link_graph(spark, folder), alphas, ROUNDS)
+    return shared_rounds.stacked(ranks, [float(a) for a in alphas], "alpha")
 
 
 def rank_simple_graph(spark: SparkSession, folder: str) -> DataFrame:
@@ -242,11 +238,10 @@ def _topic_ranks(spark: SparkSession, folder: str, only: str | None) -> DataFram
     topics = sorted(r["topic"] for r in seeds.select("topic").distinct().collect())
     if not topics:
         return spark.createDataFrame([], "topic STRING, id BIGINT, rank DOUBLE")
-    pairs = tables.graph_links(spark, folder).select(
-        F.explode(F.array(*[F.lit(t) for t in topics])).alias("topic"), "src", "dst")
-    graph = engine.build_graph(pairs, group="topic", jump=seeds)
-    ranks = engine.iterate(graph, ALPHA, ROUNDS).ranks()
-    return ranks.where(F.col("rank") > 0)
+    jumps = seeds.groupBy("id").agg(*(
+        F.sum(F.when(F.col("topic") == t, F.col("jump"))).alias(f"jump_{i}") for i, t in enumerate(topics)))
+    ranks = shared_rounds.rank_columns(link_graph(spark, folder), [ALPHA] * len(topics), ROUNDS, jumps)
+    return shared_rounds.stacked(ranks, topics, "topic").where(F.col("rank") > 0)
 
 
 def personalized_rank(spark: SparkSession, folder: str, topic: str = "travel") -> DataFrame:
@@ -356,8 +351,9 @@ def top_pages_per_host(spark: SparkSession, folder: str, k: int = 3) -> DataFram
 def host_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     """Links between hosts: ``src_host, dst_host, links``.
 
-    Links are first counted per page pair, so each page join sees one row per
-    distinct pair; hub targets are split by adaptive skew-join handling."""
+    Links are counted per page pair before the sources get their hosts, and per host
+    and target page before the targets do.  A hub then has one row per linking
+    host, not one per linking page."""
     pairs = (tables.graph_links(spark, folder).where(F.col("dst") != -1)
              .groupBy("src", "dst").agg(F.count(F.lit(1)).alias("links")))
     hosts = tables.vertices(spark, folder).select(F.col("node_id").alias("id"),
@@ -365,7 +361,8 @@ def host_link_graph(spark: SparkSession, folder: str) -> DataFrame:
     hosts = hosts.where(F.col("host").isNotNull())
     src_h = hosts.select(F.col("id").alias("src"), F.col("host").alias("src_host"))
     dst_h = hosts.select(F.col("id").alias("dst"), F.col("host").alias("dst_host"))
-    joined = pairs.join(src_h, "src").join(dst_h, "dst")
+    per_target = pairs.join(src_h, "src").groupBy("src_host", "dst").agg(F.sum("links").alias("links"))
+    joined = per_target.join(dst_h, "dst")
     return joined.groupBy("src_host", "dst_host").agg(F.sum("links").cast("long").alias("links"))
 
 
