@@ -121,23 +121,30 @@ def held_out(doc_id: str = "doc_id") -> F.Column:
 def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Score every document from 0 to 1; higher means good quality is likelier.
 
-    Takes ``doc_id`` and ``text`` of ``docs``; ``text`` and ``quality`` (1 good, 0
-    bad) of ``labelled``, of which at most ``TRAINING_ROWS`` rows, chosen by a hash
-    of their text, are learned from.  Returns one row per input row: ``doc_id`` and
-    ``score``.  Null and empty texts are scored as texts without words.  Without
-    labelled rows every score is 0.5.
+    Takes ``doc_id`` and ``text`` of ``docs``; ``doc_id``, ``text`` and ``quality`` (1
+    good, 0 bad) of ``labelled``, of which at most ``TRAINING_ROWS`` rows are learned
+    from.  They are those with the lowest hashes of ``doc_id``, so null texts and copies
+    are among them in their share of the table.  Returns one row per input row:
+    ``doc_id`` and ``score``.  Null and empty texts are scored as texts without words.
+    Without labelled rows every score is 0.5.
     """
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             found = text_vectors(batch.column("text"))
             yield pa.record_batch({
-                "quality": batch.column("quality"), "vector": pa.array([v.tobytes() for v in found], pa.binary())})
-
-    chosen = (labelled.where("quality IS NOT NULL")
-              .select("text", F.col("quality").cast("int").alias("quality"), F.xxhash64("text").alias("place")))
-    total = max(1, chosen.select("quality").count())
-    rows = (chosen.where(F.pmod("place", F.lit(1_000_000)) < int(1_200_000 * TRAINING_ROWS / total) + 1)
-            .mapInArrow(vectors, "quality int, vector binary").limit(TRAINING_ROWS).toArrow())
+                "place": batch.column("place"), "quality": batch.column("quality"),
+                "vector": pa.array([v.tobytes() for v in found], pa.binary())})
+
+    labelled = labelled.where("quality IS NOT NULL")
+    total, with_id = labelled.agg(F.count(F.lit(1)), F.count("doc_id")).first()
+    # Rows without an id would all get one hash, so their position stands in for it, but
+    # only where there are such rows: Spark can't filter by position ahead of a join.
+    key = F.col("doc_id") if with_id == total else F.coalesce("doc_id", F.monotonically_increasing_id())
+    chosen = labelled.select("text", F.col("quality").cast("int").alias("quality"),
+                             F.pmod(F.xxhash64(key), F.lit(1 << 40)).alias("place"))
+    rows = (chosen.where(F.col("place") < int((1 << 40) * (1.2 * TRAINING_ROWS + 100) / max(1, total)))
+            .mapInArrow(vectors, "place long, quality int, vector binary")
+            .orderBy("place").limit(TRAINING_ROWS).toArrow())
     network = None
     if rows.num_rows:
         seen = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float32).reshape(rows.num_rows, -1)
@@ -155,7 +162,7 @@ def score_quality(docs: DataFrame, labelled: DataFrame) -> DataFrame:
 def labelled_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Texts with their quality labels, without the held-out fifth."""
     return (docs.select("doc_id", "text")
-            .join(labels.select("doc_id", "quality").where(~held_out()), "doc_id").select("text", "quality"))
+            .join(labels.select("doc_id", "quality").where(~held_out()), "doc_id"))
 
 
 def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import numpy as np
 from conftest import sf
 from linkrank.llm import quality_classifier, rule_outliers, sharding
 from linkrank.llm.chat_format import format_conversations
+from pyspark.sql import functions as F
 
 DOCS = "doc_id long, text string, shard string, slot int, quality int"
 
@@ -94,3 +95,18 @@ def test_classifier_without_labels_or_rows(spark):
     scores = [r.score for r in quality_classifier.score_quality(docs, docs).collect()]
     assert len(scores) == 3 and all(0 <= s <= 1 for s in scores)
     assert quality_classifier.score_quality(docs.limit(0), docs).count() == 0
+
+
+def test_classifier_learns_from_null_and_copied_texts_in_their_share(spark, monkeypatch):
+    """The labelled texts are made up."""
+    texts = [None] * 400 + ["one text in many copies"] * 6000 + [f"text number {i}" for i in range(13_600)]
+    labelled = spark.createDataFrame([(i, t, i % 2) for i, t in enumerate(texts)], "doc_id long, text string, quality int")
+    learned, fit = [], quality_classifier.fit
+    monkeypatch.setattr(quality_classifier, "TRAINING_ROWS", 1000)
+    monkeypatch.setattr(quality_classifier, "fit", lambda vectors, good: learned.append(vectors) or fit(vectors, good))
+    quality_classifier.score_quality(labelled.limit(1), labelled).collect()
+    quality_classifier.score_quality(labelled.limit(1), labelled.withColumn("doc_id", F.lit(None).cast("long"))).collect()
+    for vectors in learned:
+        assert len(vectors) == 1000
+        copies = (vectors[:, -1] == np.log1p(np.float32(5))).sum()
+        assert (vectors[:, -1] == 0).sum() < 50 and 220 < copies < 380
