@@ -105,6 +105,16 @@ def fingerprints(texts: list[str]) -> tuple[Walks, list[str]]:
     return walks, [_printed(walks.notes(i, steps[i])) if t else "" for i, t in enumerate(texts)]
 
 
+def samples(texts: list[str], walk: int) -> np.ndarray:
+    """The four-bit samples of each text, none of them empty, along one of several
+    independent walks; walk 0 is the one that ``fingerprints`` prints."""
+    start = np.full(len(texts), 211 * walk, np.int64)
+    walks = Walks(*_points(texts), start)
+    steps = _sampled_steps(walks.ends - start) + 211 * walk
+    notes = np.stack([walks.notes(i, steps[i]) for i in range(len(texts))])
+    return (mix(notes.astype(np.uint64)) & np.uint64(15)).astype(np.uint8)
+
+
 def edited_fingerprints(texts: list[str], walks: Walks, tails: list[str]) -> list[str]:
     """Fingerprints of the texts with their last thirds replaced by ``tails``.  The
     walk goes on from where it stood at the end of the part that stays."""
