@@ -26,7 +26,7 @@ from linkrank.session import fresh_output_dir
 STEPS_PER_UNIT = 256
 PASSES = 3
 #: Smallest share of the largest variance that counts as a direction of its own.
-LEAST_VARIANCE = 1e-12
+LEAST_VARIANCE = 1e-18
 ROWS_AT_ONCE = 4096
 
 RESULT = ("vec_id long, component int, n long, deviation long, whitened double, explained double, "
