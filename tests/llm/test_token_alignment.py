@@ -1,8 +1,9 @@
 import os
 from collections import Counter
 
+import numpy as np
 import sentencepiece
-from linkrank.llm.token_alignment import align_tokens, common_ends
+from linkrank.llm.token_alignment import align_tokens, common_ends, count_links
 from tokenizers import Tokenizer
 
 FOLDER = os.environ["TOKENIZER_DIR"]
@@ -54,7 +55,7 @@ def test_equals_links_counted_one_by_one(spark):
 
     docs = spark.createDataFrame([(i, text, i, "x") for i, text in enumerate(TEXTS)],
                                  "doc_id long, text string, block int, pairs string")
-    rows = {r.doc_id: r for r in align_tokens(docs.repartition(3), RANKS, PIECES).collect()}
+    rows = {r.doc_id: r for r in count_links(align_tokens(docs.repartition(3), RANKS, PIECES)).collect()}
     assert len(rows) == len(TEXTS)
     assert [i for i in groups if groups[i] is None] == [6, 8, 9]
     for i, found in links.items():
@@ -70,11 +71,11 @@ def test_equals_links_counted_one_by_one(spark):
 def test_repeated_rows_missing_ids_and_empty_tables(spark):
     schema = "doc_id long, text string"
     docs = spark.createDataFrame([(1, "to be"), (1, "to be"), (None, "to be"), (2, None)], schema)
-    rows = align_tokens(docs, RANKS, PIECES).collect()
+    rows = count_links(align_tokens(docs, RANKS, PIECES)).collect()
     assert Counter((r.doc_id, r.n_a, r.count_sum) for r in rows) == {(1, 2, 6): 2, (None, 2, 6): 1, (2, 0, 0): 1}
-    assert align_tokens(spark.createDataFrame([], schema), RANKS, PIECES).collect() == []
+    assert count_links(align_tokens(spark.createDataFrame([], schema), RANKS, PIECES)).collect() == []
 
 
 def test_cuts_lie_where_tokens_end_together():
-    assert common_ends([b"ab", b"c", b"de"], [b"a", b"bc", b"d", b"e"]) == ([2, 3], [2, 4])
-    assert common_ends([], []) == ([], [])
+    found = common_ends(np.array([2, 1, 2]), np.array([1, 2, 1, 1]))
+    assert [cuts.tolist() for cuts in found] == [[2, 3], [2, 4]]
