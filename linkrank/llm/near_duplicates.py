@@ -8,14 +8,21 @@
    ``doc_id`` represents from here on.  A group of exact copies costs one row.
 3. *Bands.*  Representatives that agree on all eight registers of one of 64 bands
    become candidates.  At similarity 0.8 a pair escapes all bands about once in
-   a hundred thousand times; at 0.4 it meets in one about once in 25.
-4. *Pivots.*  A band does not compare all its members.  Its members take turns as
-   pivots, one in the first round and 32 times as many by each next one, and a
-   pivot meets only members that are not yet in its component.  A group of near copies
-   thus merges after a few comparisons each, while every pair that stays apart
-   has been compared.
-5. *Verification.*  For each pair the joint likelihood of both sketches rules out
-   clearly lower similarities; the rest are decided on the full shingle sets.
+   17,000 times (measured); at 0.4 it meets in one about once in 25.
+4. *Crowds.*  Bands with more than 32 members come from large groups of similar texts,
+   which share many bands.  Such bands with common members unite to a crowd, so
+   that each of its texts moves a few times and not once per band.  A crowd is dealt over
+   tiles of a few megabytes, which compare whole shingle sets by matrix products and
+   return one link per member at most.  First some pivots meet all members.  That
+   joins most of a group of close copies.  Then only members outside the crowd's
+   largest component meet the others.
+5. *Pairs.*  Members of smaller bands are compared pair by pair, unless their components or
+   crowds are the same or their set sizes rule the similarity out.  The joint likelihood
+   of both sketches rules out clearly lower similarities; the rest are decided
+   on the full shingle sets.
+
+In a crowd whose texts are near the limit, so that few of them link, all pairs have to be
+compared.  That work grows with the square of the crowd, but a tile's memory doesn't.
 """
 
 from __future__ import annotations
@@ -37,7 +44,14 @@ BASE = 1.001
 RATE = 20.0
 LEVELS = (1 << 16) - 2
 BANDS, BAND_ROWS = 64, 8
-PIVOT_GROWTH = 32
+#: Bands with more members than this belong to a crowd.
+CROWDED = 32
+#: Expected number of members that all others of their crowd meet first.
+PIVOTS = 32
+#: A tile compares two blocks of about this size at most.
+BLOCK_BYTES = 2 << 20
+BLOCK_TEXTS = 1024
+SHINGLES_AT_ONCE = 2048
 #: Log-likelihood ratio beyond which a pair counts as clearly below the wanted
 #: similarity (six standard deviations).
 CLEARLY = 18.0
@@ -72,14 +86,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
                .agg(F.min("doc_id").alias("node")))
     nodes = sketches.join(classes.withColumnRenamed("node", "doc_id"), ["set_id", "doc_id"], "left_semi")
 
-    banded = nodes.select(F.col("doc_id").alias("node"), F.explode("bands").alias("band"))
-    shared = (banded.groupBy("band")
-              .agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("low"), F.max("node").alias("high"))
-              .where("low < high").select("band", "size"))
-    place = F.pmod(F.xxhash64("node"), F.lit(1 << 40)) / float(1 << 40) * F.col("size")
-    turn = F.when(place < 1, 0).otherwise(F.floor(F.log(float(PIVOT_GROWTH), place)) + 1)
-    banded.join(shared, "band").select("band", "node", turn.cast("int").alias("turn")).write.parquet(
-        f"{folder}/members")
+    banded = nodes.select(F.col("doc_id").alias("node"), "n_shingles", F.explode("bands").alias("band"))
+    shared = banded.groupBy("band").agg(F.count(F.lit(1)).alias("size"), F.min("node").alias("first")).where("size > 1")
+    banded.join(shared, "band").write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
     linkable = members.select("node").distinct()
     (docs.join(nodes.select("doc_id", "registers", "n_shingles")
@@ -88,18 +97,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     texts = spark.read.parquet(f"{folder}/texts")
 
     labels = linkable.withColumn("label", F.col("node")).checkpoint()
-    for now in range((members.agg(F.max("turn")).first()[0] or 0) + 1 if not members.isEmpty() else 0):
-        placed = members.where(F.col("turn") >= now).join(labels, "node")
-        pivots = placed.where(F.col("turn") == now).select(
-            "band", F.col("node").alias("pivot"), F.col("label").alias("pivot_label"))
-        met = F.struct("node", "label"), F.struct(F.col("pivot").alias("node"), F.col("pivot_label").alias("label"))
-        pairs = (placed.join(pivots, "band")
-                 .where(f"label <> pivot_label AND (turn > {now} OR node < pivot)")
-                 .select(F.least(*met).alias("a"), F.greatest(*met).alias("b"))
+    crowded = members.where(F.col("size") > CROWDED)
+    crowds = merge_labels(crowded.select("node").distinct().withColumn("label", F.col("node")),
+                          crowded.select(F.col("node").alias("a"), F.col("first").alias("b"))
+                          ).withColumnRenamed("label", "crowd")
+    if not crowds.isEmpty():
+        labels = merge_labels(labels, _pivot_links(crowds, texts, shingle_words, percent))
+        labels = merge_labels(labels, _outsider_links(crowds, labels, texts, shingle_words, percent))
+
+    small = members.where(F.col("size") <= CROWDED).join(crowds, "node", "left")
+    is_first = F.pmod(F.xxhash64("node"), "size") == 0
+    for first in (True, False):
+        placed = small.join(labels, "node").select(
+            "band", F.struct("node", "n_shingles", "label", "crowd").alias("a"), is_first.alias("leads"))
+        others = placed.where("leads") if first else placed
+        pairs = (placed.join(others.select("band", F.col("a").alias("b")), "band")
+                 .where(f"a.label <> b.label AND NOT (a.crowd <=> b.crowd AND a.crowd IS NOT NULL) "
+                        f"AND 100 * least(a.n_shingles, b.n_shingles) >= {percent} * greatest(a.n_shingles, b.n_shingles)"
+                        + ("" if first else " AND a.node < b.node"))
+                 .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
                  .select("a.node", "b.node", "a.label", "b.label").toDF("a", "b", "label_a", "label_b")
                  .distinct())
-        links = _verified(pairs, texts, shingle_words, percent)
-        labels = merge_labels(labels, links)
+        labels = merge_labels(labels, _verified(pairs, texts, shingle_words, percent))
 
     linked = (sketches.join(classes, "set_id", "left")
               .join(labels.withColumnRenamed("node", "labelled"), F.col("node") == F.col("labelled"), "left"))
@@ -201,6 +220,94 @@ def _sketches(shingle_words: int) -> Callable:
     return run
 
 
+def _pivot_links(crowds: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links between a few members of each crowd, picked by hash, and all its members."""
+    sizes = crowds.groupBy("crowd").agg(F.count(F.lit(1)).alias("members"))
+    picked = F.pmod(F.xxhash64("node", F.lit("pivot")), "members") < PIVOTS
+    placed = crowds.join(sizes, "crowd").select("crowd", "node", F.col("node").alias("label"), picked.alias("seeks"))
+    return _tiled_links(placed, texts, shingle_words, percent)
+
+
+def _outsider_links(crowds: DataFrame, labels: DataFrame, texts: DataFrame, shingle_words: int,
+                    percent: int) -> DataFrame:
+    """Links between the members outside each crowd's largest component and all its members."""
+    placed = crowds.join(labels, "node")
+    largest = (placed.groupBy("crowd", "label").count()
+               .groupBy("crowd").agg(F.max_by("label", F.struct("count", "label")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+               .where("parts > 1"))
+    seeks = (F.col("label") != F.col("largest")).alias("seeks")
+    return _tiled_links(placed.join(largest, "crowd").select("crowd", "node", "label", seeks), texts, shingle_words,
+                        percent)
+
+
+def _tiled_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
+    """Links, as pairs of labels ``a`` and ``b``, between the members that seek and all
+    members of their crowd.
+
+    A crowd's members are dealt over blocks by hash, seeking ones first.  Each pair of
+    blocks with a seeking one is a tile.
+    """
+    texts = texts.select("node", "text")
+    placed = placed.join(texts, "node")
+    blocks = placed.groupBy("crowd").agg(*(
+        F.coalesce(F.ceil(F.sum(F.when(mine, F.greatest(F.octet_length("text") / BLOCK_BYTES, F.lit(1 / BLOCK_TEXTS))))),
+                   F.lit(0)).cast("int").alias(name) for name, mine in (("seeking", F.col("seeks")), ("rest", ~F.col("seeks")))))
+    dealt = F.when(F.col("seeks"), F.pmod(F.xxhash64("node"), "seeking")).otherwise(
+        F.col("seeking") + F.pmod(F.xxhash64("node"), "rest")).cast("int")
+    met = F.sequence(F.lit(0), F.when(F.col("seeks"), F.col("seeking") + F.col("rest")).otherwise(F.col("seeking")) - 1)
+    tiles = (placed.join(blocks, "crowd").withColumn("block", dealt).withColumn("other", F.explode(met))
+             .select("crowd", F.least("block", "other").alias("first"), F.greatest("block", "other").alias("second"),
+                     (F.col("block") > F.col("other")).alias("behind"), "label", "text"))
+
+    def compare(tile: pa.Table) -> pa.Table:
+        tile = tile.combine_chunks()
+        behind, label = tile.column("behind").to_numpy(), tile.column("label").to_numpy()
+        within = tile.column("first")[0].as_py() == tile.column("second")[0].as_py()
+        texts = Texts.of(tile.column("text").cast(pa.large_string()).combine_chunks())
+        similar = similar_sets(*shingle_sets(words(texts, lower=True), shingle_words),
+                               np.flatnonzero(~behind), np.flatnonzero(behind | within), percent)
+        return pa.table(dict(zip("ab", _spanning_links(label, *similar), strict=True)))
+
+    return tiles.groupBy("crowd", "first", "second").applyInArrow(compare, "a long, b long")
+
+
+def similar_sets(hashes: np.ndarray, bounds: np.ndarray, left: np.ndarray, right: np.ndarray,
+                 percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of a set of ``left`` and one of ``right`` that share ``percent`` % of their
+    union or more.  Set i is ``hashes[bounds[i]:bounds[i + 1]]``."""
+    sizes = np.diff(bounds)
+    _, column, count = np.unique(hashes, return_inverse=True, return_counts=True)
+    number = np.cumsum(count > 1) - 1
+    owner_of = np.repeat(np.arange(len(sizes)), sizes)
+    shared = count[column] > 1
+    owner_of, column = owner_of[shared], number[column[shared]]
+    order = np.argsort(column)
+    owner_of, column = owner_of[order], column[order]
+    common = np.zeros((len(left), len(right)), np.float32)
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, SHINGLES_AT_ONCE):
+        here = slice(*np.searchsorted(column, [start, start + SHINGLES_AT_ONCE]))
+        holds = np.zeros((len(sizes), SHINGLES_AT_ONCE), np.float32)
+        holds[owner_of[here], column[here] - start] = 1
+        common += holds[left] @ holds[right].T
+    union = sizes[left][:, None] + sizes[right] - common
+    row, other = np.nonzero((100 * common >= percent * union) & (common > 0))
+    return left[row], right[other]
+
+
+def _spanning_links(label: np.ndarray, first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """At most one link per label that joins the same labels as all the given links."""
+    names, at = np.unique(label, return_inverse=True)
+    first, second = at[first], at[second]
+    lowest = np.arange(len(names))
+    while (lowest[first] != lowest[second]).any():
+        meets = np.minimum(lowest[first], lowest[second])
+        np.minimum.at(lowest, lowest[first], meets)
+        np.minimum.at(lowest, lowest[second], meets)
+        lowest = lowest[lowest]
+    moved = np.flatnonzero(lowest != np.arange(len(names)))
+    return names[moved], names[lowest[moved]]
+
+
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, percent: int) -> DataFrame:
     """The labels, as ``a`` and ``b``, of the pairs whose full shingle sets are similar enough."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

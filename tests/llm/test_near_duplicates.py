@@ -61,6 +61,23 @@ def test_equals_comparing_all_pairs(spark):
         assert got == components_by_hand(numbered, size)
 
 
+def test_large_group_around_the_limit(spark):
+    """Copies of one text whose edits leave most pairs just below the limit."""
+    rng = random.Random(5)
+    base = [f"w{i}" for i in range(40)]
+    texts = []
+    for _ in range(2000):
+        words = list(base)
+        for place in rng.sample(range(40), rng.choice([2, 4, 5])):
+            words[place] = f"x{rng.randrange(9)}"
+        texts.append(" ".join(words))
+    rows = list(enumerate(texts))
+    expected = components_by_hand(rows, 2)
+    assert 20 < sum(kept for _, _, kept in expected.values()) < 1900
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    assert found(near_duplicates(docs, 2)) == expected
+
+
 def test_given_documents(spark):
     rows = [tuple(r) for r in spark.read.parquet(sf("sf0.001") + "/documents.parquet")
             .select("doc_id", "text").collect()]
