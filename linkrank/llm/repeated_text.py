@@ -21,7 +21,7 @@ document with a smaller ``doc_id``.  The search is a distributed suffix array:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +36,11 @@ LEAD = 16
 SIDE = MATCH - LEAD
 #: A string through the leading bytes reaches at least so far to the left or right of them.
 NEAR = SIDE // 2
-#: Documents that splitters are drawn from, and the share of their suffixes drawn.
-#: They decide how evenly buckets fill, never what is found.
+#: Splitters are drawn from at least so many documents and at least this share of them,
+#: which gives every bucket a few draws however many there are.  One suffix in
+#: ``SPLITTER_SHARE`` is drawn.  All this decides how evenly buckets fill, never what is found.
 SPLITTER_DOCUMENTS = 8_000
+LEAST_SHARE = 1e-4
 SPLITTER_SHARE = 16
 BUCKET_ENTRIES = 700_000
 
@@ -46,11 +48,11 @@ _PACKED = "bucket int, lead binary, around binary, doc binary, place binary"
 _FOUND = "doc_id long, place int, open boolean"
 
 
-def remove_repeated(docs: DataFrame) -> DataFrame:
+def remove_repeated(docs: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """Cut out of every text the bytes it repeats from documents with smaller ids.
 
-    Takes ``doc_id`` and ``text``; other columns are ignored.  Returns one row per
-    input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
+    Takes ``doc_id`` and ``text``; other columns are ignored, but those named in
+    ``carried`` are returned as they are.  Returns one row per input row: ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (maximal
     removed runs), ``kept`` (the remaining UTF-8 bytes) and ``kept_text`` (the same as
     text, without characters of which a cut has left only some bytes).  A null text counts as
     empty.  A row without ``doc_id`` has no place in the order: it is returned
@@ -58,10 +60,10 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
     and must hold the same text.
     """
     spark = docs.sparkSession
-    docs = docs.select("doc_id", "text")
+    whole = docs.select("doc_id", "text", F.struct(F.lit(0), *carried).alias("carried"))
     parts = shuffle_partitions(spark)
-    texts = docs.where("doc_id IS NOT NULL")
-    share = min(1.0, SPLITTER_DOCUMENTS / max(1, texts.count()))
+    texts = whole.select("doc_id", "text").where("doc_id IS NOT NULL")
+    share = min(1.0, max(LEAST_SHARE, SPLITTER_DOCUMENTS / max(1, texts.count())))
     chosen = F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1_000_000)) < int(share * 1_000_000) + 1
 
     first = _splitters(texts.where(chosen).mapInArrow(_suffixes(None), _PACKED), share, parts)
@@ -83,9 +85,13 @@ def remove_repeated(docs: DataFrame) -> DataFrame:
         .groupBy("doc_id")
         .agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")))
     nothing = F.lit(None).cast("array<int>")
-    return (texts.join(spans, "doc_id", "left")
-            .unionByName(docs.where("doc_id IS NULL").withColumns({"starts": nothing, "ends": nothing}))
-            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string"))
+    kind = whole.schema["carried"].dataType.simpleString()
+    return (whole.where("doc_id IS NOT NULL").join(spans, "doc_id", "left")
+            .unionByName(whole.where("doc_id IS NULL").withColumns({"starts": nothing, "ends": nothing}))
+            .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary, kept_text string, "
+                              f"carried {kind}")
+            .select("doc_id", "n_bytes", "n_removed", "n_spans", "kept", "kept_text",
+                    *(F.col("carried")[name].alias(name) for name in carried)))
 
 
 def representatives(texts: Texts, rolling: RollingHash) -> tuple[np.ndarray, np.ndarray]:
@@ -184,7 +190,7 @@ def _suffixes(splitters: Splitters | None) -> Callable:
 
 
 def _strings(splitters: Splitters | None) -> Callable:
-    """Every ``MATCH``-byte string whose suffix is listed in ``places``."""
+    """Every ``MATCH``-byte string whose suffix is listed in ``places``, by two hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
             texts = Texts.of(batch.column("text"))
@@ -198,7 +204,8 @@ def _strings(splitters: Splitters | None) -> Callable:
             text = owner(texts.bounds, starts)
             doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
             yield from _pack(splitters, rolling.ranges(starts, starts + MATCH),
-                             np.zeros(len(starts), np.uint64), doc, starts - texts.bounds[text])
+                             RollingHash(texts.data, base=1).ranges(starts, starts + MATCH), doc,
+                             starts - texts.bounds[text])
     return run
 
 
@@ -298,7 +305,8 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             "doc_id": batch.column("doc_id"), "n_bytes": sizes,
             "n_removed": np.diff(total[texts.bounds]), "n_spans": np.diff(spans[texts.bounds]),
             "kept": pa.array(left, pa.binary()),
-            "kept_text": pa.array([text.decode(errors="ignore") for text in left], pa.string())})
+            "kept_text": pa.array([text.decode(errors="ignore") for text in left], pa.string()),
+            "carried": batch.column("carried")})
 
 
 def remove_repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

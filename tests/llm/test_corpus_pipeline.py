@@ -23,3 +23,19 @@ def test_whole_run(spark):
     sequences = corpus_pipeline.run(spark, sf("sf0.001"))
     rows = sequences.select("length", "ids").collect()
     assert rows and all(len(np.frombuffer(r.ids, "<u4")) == r.length for r in rows)
+
+
+def test_last_stages_keep_every_row(spark):
+    schema = "doc_id long, text string, lang string, source string, n_chars long"
+    text = "the same long made-up sentence stands in several of these rows, word for word"
+    rows = [(1, text, "en", "a", 1), (2, text, "en", "b", 1), (2, text, "de", "b", 1), (None, text, None, "c", 1),
+            (None, None, "en", None, None), (3, "", "en", "d", 0), (4, None, "en", "e", None)]
+    cut = corpus_pipeline.cut_repeated_passages(spark, spark.createDataFrame(rows, schema), "")
+    assert cut.columns == [name.split()[0] for name in schema.split(", ")]
+    assert sorted(map(tuple, cut.collect()), key=repr) == sorted([
+        (1, text, "en", "a", len(text)), (2, "", "en", "b", 0), (2, "", "de", "b", 0), (None, text, None, "c", len(text)),
+        (None, "", "en", None, 0), (3, "", "en", "d", 0), (4, "", "en", "e", 0)], key=repr)
+    sequences = corpus_pipeline.pack_sequences(spark, spark.createDataFrame(rows, schema), "").where("start = 0")
+    assert sorted(repr(r.doc_id) for r in sequences.collect()) == sorted(repr(row[0]) for row in rows)
+    for stage in (corpus_pipeline.cut_repeated_passages, corpus_pipeline.pack_sequences):
+        assert stage(spark, spark.createDataFrame([], schema), "").collect() == []
