@@ -42,9 +42,9 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document has as well.  Every document stays, even
-    if none of its text does."""
-    cut = repeated_text.remove_repeated(docs).select("doc_id", F.col("kept_text").alias("text"))
-    return (docs.select("doc_id", "lang", "source").join(cut, "doc_id")
+    if none of its text does, also without an id or with another's."""
+    return (repeated_text.remove_repeated(docs, carried=("lang", "source"))
+            .withColumn("text", F.col("kept_text"))
             .withColumn("n_chars", F.length("text").cast("long")).select(*COLUMNS))
 
 
