@@ -260,11 +260,12 @@ def _tiled_links(placed: DataFrame, texts: DataFrame, shingle_words: int, percen
                      (F.col("block") > F.col("other")).alias("behind"), "label", "text"))
 
     def compare(tile: pa.Table) -> pa.Table:
-        tile = tile.combine_chunks()
         behind, label = tile.column("behind").to_numpy(), tile.column("label").to_numpy()
         within = tile.column("first")[0].as_py() == tile.column("second")[0].as_py()
-        texts = Texts.of(tile.column("text").cast(pa.large_string()).combine_chunks())
-        similar = similar_sets(*shingle_sets(words(texts, lower=True), shingle_words),
+        parts = [shingle_sets(words(Texts.of(part.column("text")), lower=True), shingle_words)
+                 for part in slices(tile.select(["text"]).to_batches())]
+        bounds = np.append(0, np.cumsum(np.concatenate([np.diff(ends) for _, ends in parts])))
+        similar = similar_sets(np.concatenate([hashes for hashes, _ in parts]), bounds,
                                np.flatnonzero(~behind), np.flatnonzero(behind | within), percent)
         return pa.table(dict(zip("ab", _spanning_links(label, *similar), strict=True)))
 
