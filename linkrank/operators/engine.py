@@ -209,6 +209,20 @@ def start_state(graph: LinkGraph) -> RankState:
     return RankState(graph, frame, 0, None, {})
 
 
+def passed_on(graph: LinkGraph, share: DataFrame) -> DataFrame:
+    """``[group,] id, inflow``: what arrives at each target when every ``src`` of ``share``
+    passes its ``share`` along each of its links."""
+    keys = graph.keys
+    contrib = graph.edges.join(share.hint("merge"), keys + ["src"]).select(
+        *keys, F.col("dst").alias("id"), (F.col("share") * F.col("w")).alias("x"))
+    if graph.hot_edges is not None:
+        hot_share = share.join(graph.hot_sources, keys + ["src"], "left_semi")
+        contrib = contrib.unionByName(
+            graph.hot_edges.join(F.broadcast(hot_share), keys + ["src"]).select(
+                *keys, F.col("dst").alias("id"), (F.col("share") * F.col("w")).alias("x")))
+    return contrib.groupBy(*keys, "id").agg(F.sum("x").alias("inflow"))
+
+
 def propagate(state: RankState, *, track: bool = False) -> DataFrame:
     """One undamped step: each vertex's inflow ``s`` from the ranks of ``state``.
 
@@ -219,14 +233,7 @@ def propagate(state: RankState, *, track: bool = False) -> DataFrame:
     keys = graph.keys
     share = state.frame.where(F.col("deg") > 0).select(
         *keys, F.col("id").alias("src"), (state.rank() / F.col("deg")).alias("share"))
-    contrib = graph.edges.join(share.hint("merge"), keys + ["src"]).select(
-        *keys, F.col("dst").alias("id"), (F.col("share") * F.col("w")).alias("x"))
-    if graph.hot_edges is not None:
-        hot_share = share.join(graph.hot_sources, keys + ["src"], "left_semi")
-        contrib = contrib.unionByName(
-            graph.hot_edges.join(F.broadcast(hot_share), keys + ["src"]).select(
-                *keys, F.col("dst").alias("id"), (F.col("share") * F.col("w")).alias("x")))
-    inflow = contrib.groupBy(*keys, "id").agg(F.sum("x").alias("inflow"))
+    inflow = passed_on(graph, share)
     carry = [*keys, "id", "deg"] + (["jump"] if graph.has_jump else [])
     left = state.frame.select(*carry, *([state.rank().alias("prev")] if track else []))
     return left.join(inflow.hint("merge"), keys + ["id"], "left").select(

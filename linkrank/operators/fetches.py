@@ -9,8 +9,11 @@ grouping gives the same table.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def latest_fetch_rows(rows: DataFrame) -> DataFrame:
@@ -50,3 +53,27 @@ def current_adjacency(current: DataFrame, no_edge_id: int | None = -1) -> DataFr
     grouped = current.groupBy(F.col("src").alias("id"), "fetched_at").agg(
         F.sort_array(F.collect_list(target)).alias("adj"))
     return grouped.select("id", "fetched_at", "adj", F.size("adj").cast("int").alias("n_links"))
+
+
+def link_periods(rows: DataFrame) -> DataFrame:
+    """``src, dst, links, held_from, held_until`` of every link that a fetch saw.
+
+    What a fetch saw holds from then until the page's next fetch, and for good
+    (``held_until`` null) after its last.  A fetch without links, which leaves only marker rows,
+    ends the one before as well.  ``rows`` may hold replays and come in any order;
+    those without a fetch time are ignored."""
+    rows = (rows.where("fetched_at IS NOT NULL").select("link_id", "src", "dst", "fetched_at")
+            .dropDuplicates(["link_id"]))
+    until = F.lead("fetched_at").over(Window.partitionBy("src").orderBy("fetched_at"))
+    fetches = rows.select("src", "fetched_at").distinct().withColumn("held_until", until)
+    return (rows.where("dst <> -1").groupBy("src", "dst", "fetched_at").agg(F.count(F.lit(1)).alias("links"))
+            .join(fetches, ["src", "fetched_at"])
+            .select("src", "dst", "links", F.col("fetched_at").alias("held_from"), "held_until"))
+
+
+def links_at(periods: DataFrame, times: list[dt.datetime]) -> DataFrame:
+    """``as_of, src, dst, links``: the links of a ``link_periods`` table that held at each time."""
+    asked = F.array(*(F.lit(time) for time in times))
+    held = F.filter(asked, lambda t: (t >= F.col("held_from")) & (F.col("held_until").isNull() | (t < F.col("held_until"))))
+    return (periods.where(F.col("held_from") <= F.lit(max(times)))
+            .select(F.explode(held).alias("as_of"), "src", "dst", "links"))

@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from linkrank.operators import fetches
+from linkrank.session import fresh_output_dir
 from linkrank.sources import tables
 
 RANK_DIFF = """
@@ -30,6 +34,18 @@ UNION ALL
 SELECT *, 'removed' AS change FROM (SELECT * FROM before EXCEPT SELECT * FROM now)
 """
 
+LINKS_AS_OF = """
+WITH distinct_links AS (SELECT DISTINCT link_id, src, dst, fetched_at FROM links WHERE fetched_at IS NOT NULL),
+times AS (SELECT unnest([TIMESTAMPTZ '2026-11-01 00:00:00+00', TIMESTAMPTZ '2026-12-01 00:00:00+00',
+                         TIMESTAMPTZ '2027-01-01 00:00:00+00']) AS as_of),
+latest AS (SELECT as_of, src, max(fetched_at) AS fetched_at FROM times JOIN distinct_links ON fetched_at <= as_of
+           GROUP BY as_of, src)
+SELECT as_of, src, dst, count(*) AS links FROM latest JOIN distinct_links USING (src, fetched_at)
+WHERE dst <> -1 GROUP BY as_of, src, dst
+"""
+#: Midnights (UTC) for which the stored links are read back.
+AS_OF = tuple(dt.datetime(year, month, 1, tzinfo=dt.timezone.utc) for year, month in ((2026, 11), (2026, 12), (2027, 1)))
+
 
 def rank_diff(spark: SparkSession, folder: str) -> DataFrame:
     """How each page's rank moved between the last two saved runs:
@@ -53,7 +69,7 @@ def link_changes(spark: SparkSession, folder: str) -> DataFrame:
     rows = tables.links(spark, folder).where("fetched_at IS NOT NULL").select("src", "fetched_at", "dst")
     of_page = Window.partitionBy("src").orderBy("fetched_at")
     of_target = Window.partitionBy("src", "dst").orderBy("fetched_at")
-    fetches = rows.select("src", "fetched_at").distinct().select(
+    visits = rows.select("src", "fetched_at").distinct().select(
         "src", "fetched_at", F.lag("fetched_at").over(of_page).alias("earlier"),
         F.lead("fetched_at").over(of_page).alias("later"))
     seen = rows.where("dst <> -1").distinct().withColumns({
@@ -62,6 +78,17 @@ def link_changes(spark: SparkSession, folder: str) -> DataFrame:
                    F.struct("fetched_at", F.lit("added").alias("change")))
     removed = F.when(F.expr("later IS NOT NULL AND NOT next_seen <=> later"),
                      F.struct(F.col("later").alias("fetched_at"), F.lit("removed").alias("change")))
-    return (seen.join(fetches, ["src", "fetched_at"])
+    return (seen.join(visits, ["src", "fetched_at"])
             .select("src", "dst", F.explode(F.array_compact(F.array(added, removed))).alias("c"))
             .select("src", "c.fetched_at", "dst", "c.change"))
+
+
+def links_as_of(spark: SparkSession, folder: str, times: tuple[dt.datetime, ...] = AS_OF) -> DataFrame:
+    """The link graph as it stood at past times: ``as_of, src, dst, links``.
+
+    All links are stored with the period in which each held, sorted by its beginning, so
+    that any other time can be read from the same table."""
+    path = fresh_output_dir(spark, "link-periods")
+    (fetches.link_periods(tables.links(spark, folder))
+     .repartitionByRange("held_from", "src").sortWithinPartitions("held_from").write.parquet(path))
+    return fetches.links_at(spark.read.parquet(path), list(times))

@@ -8,7 +8,7 @@ common table expressions.
 
 from __future__ import annotations
 
-from linkrank.plans.change_reports import LINK_CHANGES, RANK_DIFF
+from linkrank.plans.change_reports import LINK_CHANGES, LINKS_AS_OF, RANK_DIFF
 
 _LINKS = "l AS (SELECT DISTINCT ON (link_id) link_id, src, dst, rel, fetched_at FROM links)"
 _VERTS = "v AS (SELECT src AS id FROM l UNION SELECT dst FROM l)"
@@ -199,4 +199,5 @@ BY_QUERY = {
     "job_args_check": JOB_ARGS_CHECK,
     "rank_diff": RANK_DIFF,
     "link_changes": LINK_CHANGES,
+    "links_as_of": LINKS_AS_OF,
 }

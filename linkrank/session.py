@@ -52,6 +52,27 @@ def delete_checkpoint(frame: DataFrame) -> None:
         path.getFileSystem(sc._jsc.hadoopConfiguration()).delete(path, True)
 
 
+class RoundStore:
+    """Stores the table of each round of an iterative job and deletes the one before.
+
+    Unlike a checkpoint, a stored table brings its real size.  Spark estimates a
+    checkpoint's from the plan behind it, and over many rounds that join a table with
+    itself the estimates outgrow any number that can still be handled quickly.
+    """
+
+    def __init__(self, spark: SparkSession, name: str) -> None:
+        self._spark, self._folder, self._round = spark, fresh_output_dir(spark, name), 0
+
+    def store(self, frame: DataFrame) -> DataFrame:
+        """Write this round's table and return it as it can be read from now on."""
+        self._round += 1
+        frame.write.parquet(f"{self._folder}/{self._round}")
+        if self._round > 1:
+            path = self._spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{self._folder}/{self._round - 1}")
+            path.getFileSystem(self._spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        return self._spark.read.schema(frame.schema).parquet(f"{self._folder}/{self._round}")
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a folder on its (Hadoop-compatible) file system."""
     p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)

@@ -20,7 +20,8 @@ def test_matches_sql_smallest_scale(spark, name):
 
 @pytest.mark.parametrize("name", ["vertex_set", "dangling_vertices", "graph_profile", "link_rank",
                                   "rank_follow_only", "rank_by_lang", "unknown_targets",
-                                  "host_rank_totals", "job_args_check", "rank_diff", "link_changes"])
+                                  "host_rank_totals", "job_args_check", "rank_diff", "link_changes",
+                                  "links_as_of"])
 def test_matches_sql_on_odd_rows(spark, name):
     folder = sf("odd")
     got = [tuple(r) for r in QUERIES[name](spark, folder).collect()]
