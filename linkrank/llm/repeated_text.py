@@ -152,7 +152,7 @@ def _pack(splitters: Splitters | None, lead: np.ndarray, around: np.ndarray,
     yield pa.record_batch({
         "bucket": pa.array(used, pa.int32()),
         "lead": pa.array([lead[c].tobytes() for c in cuts], pa.binary()),
-        "around": pa.array([around[c].tobytes() for c in cuts], pa.binary()),
+        "around": pa.array([_planes(around[c]) for c in cuts], pa.binary()),
         "doc": pa.array([_planes(doc[c]) for c in cuts], pa.binary()),
         "place": pa.array([_planes(place[c]) for c in cuts], pa.binary())})
 
@@ -203,19 +203,19 @@ def _strings(splitters: Splitters | None) -> Callable:
             starts = starts[wanted[stands]]
             text = owner(texts.bounds, starts)
             doc = batch.column("doc_id").to_numpy(zero_copy_only=False)[text]
-            yield from _pack(splitters, rolling.ranges(starts, starts + MATCH),
-                             RollingHash(texts.data, base=1).ranges(starts, starts + MATCH), doc,
+            # 64 and 24 bits tell a trillion strings apart, and a table stores the empty bits for nothing.
+            second = RollingHash(texts.data, base=1).ranges(starts, starts + MATCH) >> np.uint64(40)
+            yield from _pack(splitters, rolling.ranges(starts, starts + MATCH), second, doc,
                              starts - texts.bounds[text])
     return run
 
 
 def _entries(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Unpack rows of ``_pack`` and sort their entries key by key."""
-    lead, around = (
-        np.frombuffer(b"".join(rows[c].to_pylist()), np.uint64) for c in ("lead", "around"))
-    doc, place = (
+    lead = np.frombuffer(b"".join(rows["lead"].to_pylist()), np.uint64)
+    around, doc, place = (
         np.concatenate([_from_planes(x, kind) for x in rows[c].to_pylist()] or [np.zeros(0, kind)])
-        for c, kind in (("doc", np.int64), ("place", np.int32)))
+        for c, kind in (("around", np.uint64), ("doc", np.int64), ("place", np.int32)))
     order = np.lexsort((doc, around, lead))
     return lead[order], around[order], doc[order], place[order]
 
