@@ -43,6 +43,8 @@ SPLITTER_DOCUMENTS = 8_000
 LEAST_SHARE = 1e-4
 SPLITTER_SHARE = 16
 BUCKET_ENTRIES = 700_000
+#: Text that is searched at once.
+SLICE_BYTES = 1 << 19
 
 _PACKED = "bucket int, lead binary, around binary, doc binary, place binary"
 _FOUND = "doc_id long, place int, open boolean"
@@ -171,7 +173,7 @@ def _suffixes(splitters: Splitters | None) -> Callable:
     """Each text's sampled suffixes, with a hash of all bytes around each that a
     ``MATCH``-byte string through its leading bytes can reach."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=SLICE_BYTES):
             texts = Texts.of(batch.column("text"))
             rolling = RollingHash(texts.data)
             at = np.unique(representatives(texts, rolling)[1])
@@ -192,7 +194,7 @@ def _suffixes(splitters: Splitters | None) -> Callable:
 def _strings(splitters: Splitters | None) -> Callable:
     """Every ``MATCH``-byte string whose suffix is listed in ``places``, by two hashes."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches):
+        for batch in slices(batches, most_bytes=SLICE_BYTES):
             texts = Texts.of(batch.column("text"))
             rolling = RollingHash(texts.data)
             starts, stands = representatives(texts, rolling)

@@ -145,7 +145,7 @@ class RollingHash:
     other hashes."""
 
     def __init__(self, data: np.ndarray, base: int = 0) -> None:
-        size = 1 << max(21, int(len(data)).bit_length())
+        size = 1 << max(20, int(len(data)).bit_length())
         self.back = _geometric(pow(int(ODD[base]), -1, 1 << 64), size)
         self.sums = np.zeros(len(data) + 1, np.uint64)
         np.cumsum(BYTE_CODE[data] * _geometric(int(ODD[base]), size)[:len(data)], out=self.sums[1:])
