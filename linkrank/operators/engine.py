@@ -209,17 +209,19 @@ def start_state(graph: LinkGraph) -> RankState:
     return RankState(graph, frame, 0, None, {})
 
 
-def passed_on(graph: LinkGraph, share: DataFrame) -> DataFrame:
+def passed_on(graph: LinkGraph, share: DataFrame, amount: Column | None = None) -> DataFrame:
     """``[group,] id, inflow``: what arrives at each target when every ``src`` of ``share``
-    passes its ``share`` along each of its links."""
+    passes its ``share`` along each of its links.  ``amount`` says what one row of links
+    (``src, dst, w, share``) carries, if not ``share * w``."""
     keys = graph.keys
+    amount = F.col("share") * F.col("w") if amount is None else amount
     contrib = graph.edges.join(share.hint("merge"), keys + ["src"]).select(
-        *keys, F.col("dst").alias("id"), (F.col("share") * F.col("w")).alias("x"))
+        *keys, F.col("dst").alias("id"), amount.alias("x"))
     if graph.hot_edges is not None:
         hot_share = share.join(graph.hot_sources, keys + ["src"], "left_semi")
         contrib = contrib.unionByName(
             graph.hot_edges.join(F.broadcast(hot_share), keys + ["src"]).select(
-                *keys, F.col("dst").alias("id"), (F.col("share") * F.col("w")).alias("x")))
+                *keys, F.col("dst").alias("id"), amount.alias("x")))
     return contrib.groupBy(*keys, "id").agg(F.sum("x").alias("inflow"))
 
 

@@ -16,9 +16,9 @@ from pyspark.sql.window import Window
 
 from linkrank.functions.text import trim_space
 from linkrank.functions.urls import url_host
-from linkrank.operators import engine, fetches, graph as g, rank, shared_rounds, stats
+from linkrank.operators import engine, fetches, graph as g, hubs, rank, shared_rounds, stats
 from linkrank.plans import saved_rounds
-from linkrank.session import checkpoint_dir, fresh_output_dir
+from linkrank.session import fresh_output_dir
 from linkrank.sources import tables
 
 ALPHA = 0.1
@@ -153,26 +153,7 @@ def top_rank_sources(spark: SparkSession, folder: str, k: int = 3) -> DataFrame:
 def hub_authority_scores(spark: SparkSession, folder: str, rounds: int = 20) -> DataFrame:
     """``id, authority, hub``: good authorities are linked from good hubs, and good
     hubs link to good authorities.  Both scores add up to 1."""
-    checkpoint_dir(spark)
-    pairs = tables.graph_links(spark, folder).groupBy("src", "dst").agg(
-        F.count(F.lit(1)).cast("double").alias("links")).checkpoint()
-    edges = pairs.where("dst <> -1")
-
-    def passed_on(scores: DataFrame, start: str, end: str) -> DataFrame:
-        """Sum the scores at one end of every link at its other end, scaled to 1."""
-        sums = (edges.join(scores, edges[start] == scores["id"])
-                .groupBy(F.col(end).alias("id")).agg(F.sum(F.col("links") * F.col("score")).alias("score"))
-                .checkpoint())
-        total = sums.agg(F.sum("score")).first()[0] or 1.0
-        return sums.select("id", (F.col("score") / total).alias("score"))
-
-    hubs = g.vertex_set(pairs).withColumn("score", F.lit(1.0))
-    authorities = hubs
-    for _ in range(rounds):
-        authorities = passed_on(hubs, "src", "dst")
-        hubs = passed_on(authorities, "dst", "src")
-    return (g.vertex_set(pairs).join(authorities.withColumnRenamed("score", "authority"), "id", "left")
-            .join(hubs.withColumnRenamed("score", "hub"), "id", "left").fillna(0.0, ["authority", "hub"]))
+    return hubs.hub_authority(tables.graph_links(spark, folder), rounds)
 
 
 def rank_alpha_sweep(spark: SparkSession, folder: str,

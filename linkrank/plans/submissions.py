@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections import defaultdict
 
-from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,7 +24,7 @@ def run_submissions(args: DataFrame, lines: DataFrame, out_path: str) -> DataFra
     arguments: ``run_id, id, rank``, above its threshold.
 
     ``out_path`` must be new.  It gets ``runs/{run_id}`` with each run's id-ordered
-    text lines, ``table`` with all rows, and ``problems`` (``run_id, problem``)
+    text lines, ``table`` with all rows, ``parsed`` with the edges read, and ``problems`` (``run_id, problem``)
     with every submission that was rejected, failed on a malformed line or found no lines.
     Such a submission has no other output and stops no other one.
     """
@@ -46,15 +45,14 @@ def run_submissions(args: DataFrame, lines: DataFrame, out_path: str) -> DataFra
         (above.select(F.lit(run.run_id).cast("long").alias("run_id"), "id", "rank")
          .write.mode("append").parquet(table))
 
-    for in_path, runs in folders.items():
-        below = lines.where(F.startswith(F.col("file"), F.lit(f"{in_path}/")))
-        try:
-            graph = engine.build_graph(edge_text.edge_list_scan(below))
-        except SparkRuntimeException as error:
-            if error.getCondition() != "USER_RAISED_EXCEPTION":
-                raise
-            problems += [(run.run_id, f"failed: {str(error).splitlines()[0]}") for run in runs]
+    parsed = parse_by_folder(lines, list(folders), f"{out_path}/parsed")
+    for number, runs in enumerate(folders.values()):
+        below = parsed.where(F.col("folder") == number)
+        bad = below.where("reason IS NOT NULL").orderBy("line").first()
+        if bad:
+            problems += [(run.run_id, f"failed: malformed edge line ({bad.reason}): {bad.line}") for run in runs]
             continue
+        graph = engine.build_graph(below.select("src", "dst"))
         if graph.n:
             _rank_all(graph, runs, save)
         else:
@@ -64,6 +62,22 @@ def run_submissions(args: DataFrame, lines: DataFrame, out_path: str) -> DataFra
     return spark.read.parquet(table)
 
 
+def parse_by_folder(lines: DataFrame, folders: list[str], out: str) -> DataFrame:
+    """Parse the edge lines once and store them in ``out`` by the folder they are for:
+    ``src, dst, reason, line, folder``, the last as a position in ``folders``.
+
+    Malformed lines have a ``reason`` and keep their ``line``; blank ones are left out.
+    A line below two of the folders is stored for both."""
+    found = F.array_compact(F.array(*(
+        F.when(F.startswith(F.col("file"), F.lit(f"{path}/")), F.lit(number)) for number, path in enumerate(folders))))
+    (edge_text.parse_edge_lines(lines).where("NOT reason <=> 'blank'")
+     .select("src", "dst", "reason", F.when(F.col("reason").isNotNull(), F.col("line")).alias("line"),
+             F.explode(found.cast("array<int>")).alias("folder"))
+     .write.partitionBy("folder").parquet(out))
+    return lines.sparkSession.read.schema(
+        "src BIGINT, dst BIGINT, reason STRING, line STRING, folder INT").parquet(out)
+
+
 def _rank_all(graph: engine.LinkGraph, runs: list[Row], save) -> None:
     """Call ``save`` with every run and its final ranks."""
     by_alpha = defaultdict(list)

@@ -2,7 +2,7 @@
 
 from conftest import edges_frame, sf
 
-from linkrank.operators import engine
+from linkrank.operators import engine, hubs
 from linkrank.session import fixed_plan
 from linkrank.sources import tables
 
@@ -34,3 +34,12 @@ def test_results_do_not_depend_on_partitioning(spark):
     rb = {r["id"]: r["rank"] for r in b.collect()}
     assert ra.keys() == rb.keys()
     assert all(abs(ra[k] - rb[k]) < 1e-15 for k in ra)
+
+
+def test_hub_scores_leave_links_in_place(spark):
+    """Half a round shuffles sums of scores only."""
+    graph = engine.build_graph(tables.graph_links(spark, sf("sf0.001")))
+    with fixed_plan(spark, graph.partitions):
+        scores = hubs.score_sums(graph, graph.vertices.selectExpr("id", "1D AS score"), 1.0).checkpoint()
+        plan = _plan(hubs.score_sums(graph, scores, 2.0))
+    assert plan.split("InMemoryRelation")[0].count("Exchange") == 1

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from linkrank.plans.submissions import run_submissions
+from linkrank.plans.submissions import parse_by_folder, run_submissions
 
 # Submissions and edge lines made up for this test.
 SUBMISSIONS = [
@@ -42,3 +42,20 @@ def test_each_submission_runs_with_its_own_arguments(spark, scratch):
     assert "malformed edge line (too_few_tokens): 7" in problems[5]
     assert problems[6] == "no edge lines"
     assert problems[7] == "rejected: alpha"
+
+
+def test_lines_are_parsed_once_for_all_folders(spark, scratch):
+    lines = spark.createDataFrame(LINES, "file STRING, line STRING")
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    parsed = parse_by_folder(lines.mapInArrow(counted, lines.schema), ["/in/good", "/in", "/in/bad"], f"{scratch}/parsed")
+    rows = sorted((r.folder, r.src or 0, r.dst or 0, r.line) for r in parsed.collect())
+    assert seen.value == len(LINES)
+    assert rows == [(0, 1, 2, None), (0, 2, 1, None), (0, 3, 1, None),
+                    (1, 0, 0, "7"), (1, 1, 2, None), (1, 1, 2, None), (1, 2, 1, None), (1, 3, 1, None),
+                    (2, 0, 0, "7"), (2, 1, 2, None)]
