@@ -7,7 +7,7 @@ stopped and restarted from it without losing or repeating rows:
 * keyed running results (degrees, first sightings, hourly counts) are written
   per micro-batch into ``{out}/batch_id=N`` with overwrite, so a replayed batch
   replaces its own output; the current value of a key is its row from the
-  latest batch (:func:`read_latest`);
+  latest batch (:func:`read_latest`), and older batches are merged;
 * replays of a link id are dropped by streaming de-duplication, whose state
   lives in the checkpoint.
 """
@@ -19,10 +19,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from linkrank.operators import engine
-from linkrank.session import is_folder, path_exists
+from linkrank.session import is_folder, names_in, path_exists
 from linkrank.sources import edge_text
 from linkrank.sources.tables import LINK_COLUMNS
 
+#: Stored batches of running results that may pile up before they are merged.
+MERGE_AFTER = 16
+
 
 def table_stream(spark: SparkSession, folder: str, name: str, max_files: int | None = None) -> DataFrame:
     """Stream the Parquet table ``{folder}/{name}.parquet``.  A table that is a folder
@@ -42,20 +45,52 @@ def _run(writer, available_now: bool) -> StreamingQuery:
     return writer.start()
 
 
-def _batch_writer(out: str):
+def _batch_writer(out: str, keys: list[str]):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        store_batch(batch, out, keys, batch_id)
     return write
 
 
-def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
-    """Current value of each key in a per-batch changelog: its latest row."""
-    log = spark.read.parquet(out)
+def _batch_ids(spark: SparkSession, folder: str) -> list[int]:
+    return sorted(int(name.removeprefix("batch_id=")) for name in names_in(spark, folder) if name.startswith("batch_id="))
+
+
+def unmerged_batches(spark: SparkSession, out: str) -> tuple[int | None, list[int]]:
+    """The last batch that the newest merged table covers, if there is one, and the batches after it."""
+    merged = [n for n in _batch_ids(spark, f"{out}/_merged") if path_exists(spark, f"{out}/_merged/batch_id={n}/_SUCCESS")]
+    last = max(merged, default=None)
+    return last, [n for n in _batch_ids(spark, out) if last is None or n > last]
+
+
+def store_batch(batch: DataFrame, out: str, keys: list[str], batch_id: int) -> None:
+    """Store the changed rows of a batch, replacing those of an earlier attempt at it.
+
+    Once :data:`MERGE_AFTER` finished batches have piled up, they are merged into one table
+    with the current row of each key, so that a read never opens more than that."""
+    spark = batch.sparkSession
+    last, later = unmerged_batches(spark, out)
+    finished = [n for n in later if n < batch_id]
+    if len(finished) >= MERGE_AFTER:
+        (_latest_rows(spark, out, keys, last, finished)
+         .write.mode("overwrite").parquet(f"{out}/_merged/batch_id={finished[-1]}"))
+    batch.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+
+
+def _latest_rows(spark: SparkSession, out: str, keys: list[str], last: int | None, later: list[int]) -> DataFrame:
+    log = spark.read.option("basePath", out).parquet(*(f"{out}/batch_id={n}" for n in later)) if later else None
+    if last is not None:
+        merged = spark.read.parquet(f"{out}/_merged/batch_id={last}").withColumn("batch_id", F.lit(last))
+        log = merged if log is None else log.unionByName(merged)
     values = [c for c in log.columns if c not in keys and c != "batch_id"]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col("batch_id")).alias("v"))
     return latest.select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
 
 
+def read_latest(spark: SparkSession, out: str, keys: list[str]) -> DataFrame:
+    """Current value of each key in a per-batch changelog: its latest row."""
+    return _latest_rows(spark, out, keys, *unmerged_batches(spark, out))
+
+
 def start_link_ingest(links: DataFrame, out: str, checkpoint: str,
                       available_now: bool = False) -> StreamingQuery:
     """Append each link id once to a Parquet edge table, however late a replay."""
@@ -74,7 +109,7 @@ def start_degree_counts(links: DataFrame, out: str, checkpoint: str,
         F.struct(F.col("dst").alias("id"), F.lit(0).cast("long").alias("o"), edge.alias("i")))
     ).alias("e")).select("e.*")
     counts = ends.groupBy("id").agg(F.sum("o").alias("out_degree"), F.sum("i").alias("in_degree"))
-    return _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
+    return _run(counts.writeStream.outputMode("update").foreachBatch(_batch_writer(out, ["id"]))
                 .option("checkpointLocation", checkpoint), available_now)
 
 
@@ -85,7 +120,7 @@ def start_first_seen(links: DataFrame, out: str, checkpoint: str,
     ends = links.select(F.explode(F.array("src", "dst")).alias("id"), "ingested_at")
     first = ends.where(F.col("id") != -1).groupBy("id").agg(
         F.min("ingested_at").alias("first_ingested_at"))
-    return _run(first.writeStream.outputMode("update").foreachBatch(_batch_writer(out))
+    return _run(first.writeStream.outputMode("update").foreachBatch(_batch_writer(out, ["id"]))
                 .option("checkpointLocation", checkpoint), available_now)
 
 
@@ -151,7 +186,7 @@ def start_links_per_hour(links: DataFrame, out: str, table: str, checkpoint: str
                   .agg(F.count(F.lit(1)).alias("links"),
                        F.sum((F.col("dst") != -1).cast("long")).alias("links_out"),
                        F.countDistinct("src").alias("pages")))
-        counts.write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        store_batch(counts, out, ["hour"], batch_id)
 
     return _run(rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),
                 available_now)
@@ -200,7 +235,7 @@ def start_rank_refresh(links: DataFrame, table: str, out: str, checkpoint: str,
             init = read_latest(spark, out, ["id"]).select("id", F.col("rank").alias("init"))
         graph = engine.build_graph(pairs, init=init)
         state = engine.iterate(graph, alpha, rounds, tolerance=tolerance)
-        state.ranks().write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}")
+        store_batch(state.ranks(), out, ["id"], batch_id)
         graph.release()
 
     return _run(links.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint),

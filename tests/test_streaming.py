@@ -99,3 +99,17 @@ def test_nothing_is_lost_after_a_stop_or_out_of_order(spark, scratch):
         s.start_links_per_hour(stream(), out[name], out["table"], out[name] + "_ck", True).awaitTermination()
         hourly = s.read_links_per_hour(spark, out[name]).collect()
         assert [(r["links"], r["links_out"], r["pages"]) for r in hourly] == [(3, 3, 1)]
+
+
+def test_reads_open_few_batches(spark, scratch):
+    """Merging stored batches changes no value, also when the last batch is run again."""
+    out = f"{scratch}/log"
+    expected = {}
+    for batch_id in [*range(s.MERGE_AFTER + 2), s.MERGE_AFTER + 1]:
+        rows = {key: batch_id for key in (0, batch_id % 5, 100 + batch_id)}
+        expected |= rows
+        frame = spark.createDataFrame(list(rows.items()), "id BIGINT, n BIGINT").coalesce(1)
+        s.store_batch(frame, out, ["id"], batch_id)
+    last, later = s.unmerged_batches(spark, out)
+    assert last == s.MERGE_AFTER - 1 and len(later) == 2
+    assert {r.id: r.n for r in s.read_latest(spark, out, ["id"]).collect()} == expected
