@@ -39,12 +39,12 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linkrank.session import checkpoint_dir, delete_checkpoint, fixed_plan, shuffle_partitions
+from linkrank.session import checkpoint_dir, delete_checkpoint, fixed_plan
 
 #: Upper bound on the number of hot sources whose ranks are broadcast each round.
 DEFAULT_HOT_LIMIT = 100_000
 #: Distinct links that one partition holds at most, on average.
-PARTITION_LINKS = 4_000_000
+PARTITION_LINKS = 1_000_000
 
 
 @dataclass
@@ -127,7 +127,9 @@ def build_graph(pairs: DataFrame, *, group: str | None = None, weight: str | Non
 
     links = (pairs.select(*keys, "src", "dst", w.alias("w"))
              .groupBy(*keys, "src", "dst").agg(F.sum("w").alias("w")).persist())
-    parts = partitions or max(shuffle_partitions(spark), math.ceil(links.count() / PARTITION_LINKS))
+    # A round runs each partition twice, so small graphs get one per core and not what
+    # the session sets for shuffles of any size.
+    parts = partitions or max(spark.sparkContext.defaultParallelism, math.ceil(links.count() / PARTITION_LINKS))
     is_edge = (F.col("dst") != F.lit(no_edge_id)) if no_edge_id is not None else F.lit(True)
     edges = links.where(is_edge)
 

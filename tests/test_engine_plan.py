@@ -26,6 +26,12 @@ def test_round_has_one_exchange_and_no_python(spark):
     assert sizes[0] == sizes[-1]
 
 
+def test_small_graphs_get_a_partition_per_core(spark):
+    with fixed_plan(spark, 200):
+        graph = engine.build_graph(edges_frame(spark, "1>2 2>3"))
+    assert graph.partitions == spark.sparkContext.defaultParallelism
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     edges = edges_frame(spark, "1>2 1>2 1>10 2>2 2>1 3>1 10>3 4>4")
     a = engine.rank_graph(engine.build_graph(edges, partitions=3), 0.2, 5)
