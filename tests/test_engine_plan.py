@@ -32,6 +32,18 @@ def test_small_graphs_get_a_partition_per_core(spark):
     assert graph.partitions == spark.sparkContext.defaultParallelism
 
 
+def test_statistics_need_no_job_of_their_own(spark, monkeypatch):
+    """Only the last round's are taken apart, as no round follows it."""
+    apart, reported = [], []
+    stats = engine.round_stats
+    monkeypatch.setattr(engine, "round_stats", lambda state: apart.append(state.round) or stats(state))
+    engine.iterate(engine.build_graph(edges_frame(spark, "1>2 2>1 2>3")), 0.1, 4, track=True,
+                   on_round=lambda state, seen: reported.append((state.round, seen.round, seen.rank_sum[None])))
+    assert apart == [4]
+    assert [r[:2] for r in reported] == [(n, n) for n in range(1, 5)]
+    assert all(abs(r[2] - 1) < 1e-12 for r in reported)
+
+
 def test_results_do_not_depend_on_partitioning(spark):
     edges = edges_frame(spark, "1>2 1>2 1>10 2>2 2>1 3>1 10>3 4>4")
     a = engine.rank_graph(engine.build_graph(edges, partitions=3), 0.2, 5)
