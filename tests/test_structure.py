@@ -9,6 +9,7 @@ from conftest import sf
 
 from linkrank.operators import graph, neighbours, reach
 from linkrank.plans import structure_reports
+from linkrank.session import RoundStore
 
 
 def made_up_links(seed):
@@ -73,6 +74,20 @@ def test_distance_profile(spark, links):
             assert last == pytest.approx(within[min(clicks, len(within) - 1)], rel=0.02)
 
 
+def test_sketches_are_never_broadcast(spark, links, monkeypatch):
+    """Many equal sketches look small when stored, but would fill the memory of the driver."""
+    plans = []
+    store = RoundStore.store
+
+    def seen(self, frame):
+        plans.append(frame._jdf.queryExecution().executedPlan().toString())
+        return store(self, frame)
+
+    monkeypatch.setattr(RoundStore, "store", seen)
+    reach.distance_profile(*frames(spark, links))
+    assert len(plans) > 3 and not any("BroadcastHashJoin" in plan for plan in plans)
+
+
 def neighbours_of(links):
     found = {v: set() for link in links for v in link}
     for a, b in links:
