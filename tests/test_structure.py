@@ -56,6 +56,12 @@ def test_click_depths(spark, links):
     assert set(dict(map(tuple, reach.click_depths(edges, vertices, 999).collect())).values()) == {None}
 
 
+def test_found_pages_do_not_pass_through_the_driver(spark, links):
+    edges, vertices = frames(spark, links)
+    for frame in (reach.next_pages(edges, vertices, vertices), reach.click_depths(edges, vertices, 5)):
+        assert "Broadcast" not in frame._jdf.queryExecution().executedPlan().toString()
+
+
 def test_strong_components(spark, links):
     reached = {v: set().union(*levels) for v, levels in followed(links).items()}
     expected = {v: min(w for w in reached[v] if v in reached[w]) for v in reached}
