@@ -9,7 +9,7 @@ from conftest import sf
 
 from linkrank.operators import graph, neighbours, reach
 from linkrank.plans import structure_reports
-from linkrank.session import RoundStore
+from linkrank.session import RoundStore, fixed_plan
 
 
 def made_up_links(seed):
@@ -70,6 +70,20 @@ def test_strong_components(spark, links):
     assert dict(map(tuple, reach.strong_components(*frames(spark, backward)).collect())) == expected
 
 
+def test_passing_labels_on_leaves_the_links_in_place(spark):
+    """Passing labels along two links shuffles only the labels that arrive, once per link."""
+    edges = spark.createDataFrame([(True, 1, 2), (True, 2, 3), (True, 1, 1)], "onward boolean, id long, to long")
+    labels = spark.createDataFrame([(True, 1, 1), (True, 2, 2)], "onward boolean, id long, label long")
+    with fixed_plan(spark, 4):
+        placed, state = (frame.repartition(4, "onward", "id").persist() for frame in (edges, labels))
+        placed.count(), state.count()
+        twice = reach.pass_labels(placed, reach.pass_labels(placed, state))
+        plan = twice._jdf.queryExecution().executedPlan().toString()
+        assert sorted(map(tuple, twice.collect())) == [(True, 1, 1), (True, 2, 1), (True, 3, 1)]
+    assert plan.count("ENSURE_REQUIREMENTS") == 2
+    placed.unpersist(), state.unpersist()
+
+
 def test_distance_profile(spark, links):
     rows = {(r.id, r.clicks): r.pages_estimate for r in reach.distance_profile(*frames(spark, links)).collect()}
     for vertex, levels in followed(links).items():
