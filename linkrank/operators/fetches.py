@@ -22,10 +22,11 @@ def latest_fetch_rows(rows: DataFrame) -> DataFrame:
 
     The newest time per page comes from an aggregation (partial aggregation
     absorbs pages with very many rows) and is matched back by a semi-join on
-    ``(src, fetched_at)``."""
-    rows = rows.where(F.col("fetched_at").isNotNull()).dropDuplicates(["link_id"])
+    ``(src, fetched_at)``.  Replays can't change it, so they are dropped last, when
+    only rows of latest fetches are left to shuffle."""
+    rows = rows.where(F.col("fetched_at").isNotNull())
     latest = rows.groupBy("src").agg(F.max("fetched_at").alias("fetched_at"))
-    return rows.join(latest, ["src", "fetched_at"], "left_semi")
+    return rows.join(latest, ["src", "fetched_at"], "left_semi").dropDuplicates(["link_id"])
 
 
 def merge_current_links(current: DataFrame, batch: DataFrame) -> DataFrame:

@@ -51,3 +51,13 @@ def test_current_adjacency_merges_in_any_order(spark):
     def rows(df):
         return sorted((r["id"], r["fetched_at"], tuple(r["adj"]), r["n_links"]) for r in df.collect())
     assert rows(whole) == rows(again)
+
+
+def test_replays_are_dropped_after_older_fetches(spark):
+    """Rows of older fetches must not be shuffled a second time just to find replays among them."""
+    from linkrank.operators import fetches
+    rows = spark.sql("""SELECT * FROM VALUES (1L, 1L, 2L, DATE'2026-01-01'), (2L, 1L, 3L, DATE'2026-01-02'),
+                        (2L, 1L, 3L, DATE'2026-01-02'), (3L, 4L, 1L, NULL) AS t(link_id, src, dst, fetched_at)""")
+    latest = fetches.latest_fetch_rows(rows)
+    assert [r["link_id"] for r in latest.collect()] == [2]
+    assert latest._jdf.queryExecution().optimizedPlan().toString().startswith("Aggregate [link_id")
