@@ -144,6 +144,21 @@ def test_core_numbers(spark, links):
     assert {r.id: (r.neighbours, r.core) for r in rows} == {v: (len(near[v]), core[v]) for v in near}
 
 
+def test_falling_cores_leave_counts_and_pairs_in_place(spark):
+    """Only what the neighbours of a fallen page hear is shuffled.  Page 1 falls from 3 to 1; page 2
+    has a core of 3 and hears of it, page 3 never had more than 1 and doesn't."""
+    with fixed_plan(spark, 4):
+        pairs = spark.createDataFrame([(1, 2, 3), (1, 3, 1)], "id LONG, other LONG, most LONG").repartition(4, "id").persist()
+        counts = spark.createDataFrame([(1, 3, 1, 3), (2, 3, 3, 3), (3, 1, 1, 1)], "id LONG, core LONG, value LONG, n LONG")
+        counts = counts.repartition(4, "id").checkpoint()
+        after = neighbours.counts_after_falls(pairs, counts, neighbours.lower_bounds(counts), 4)
+        rows = sorted((r.id, r.core, r.fell, r.value, r.n) for r in after.collect())
+        plan = after._jdf.queryExecution().executedPlan().toString()
+    assert rows == [(1, 1, True, 1, 3), (2, 3, False, 1, 1), (2, 3, False, 3, 2), (3, 1, False, 1, 1)]
+    assert plan.count("Exchange") - plan.count("InMemoryRelation") == 1
+    pairs.unpersist()
+
+
 def test_reports_cover_every_page(spark):
     folder = sf("sf0.001")
     pages = structure_reports.click_depth(spark, folder)
