@@ -133,20 +133,21 @@ def build_graph(pairs: DataFrame, *, group: str | None = None, weight: str | Non
     is_edge = (F.col("dst") != F.lit(no_edge_id)) if no_edge_id is not None else F.lit(True)
     edges = links.where(is_edge)
 
-    ends = links.select(*keys, F.explode(F.array("src", "dst")).alias("id"))
+    leaves = is_edge & F.col("src").isNotNull()
+    ends = links.select(*keys, F.inline(F.array(
+        F.struct(F.col("src").alias("id"), F.when(leaves, F.col("w")).otherwise(0.0).alias("deg"),
+                 F.when(leaves, 1).otherwise(0).alias("fanout")),
+        F.struct(F.col("dst").alias("id"), F.lit(0.0).alias("deg"), F.lit(0).alias("fanout")))))
     if extra_vertices is not None:
-        ends = ends.unionByName(extra_vertices.select(*keys, "id"))
-    ids = ends.distinct()
-    out = edges.groupBy(*keys, F.col("src").alias("id")).agg(
-        F.sum("w").alias("deg"), F.count(F.lit(1)).alias("fanout"))
-    table = ids.join(out, keys + ["id"], "left").select(
-        *keys, "id", F.coalesce("deg", F.lit(0.0)).alias("deg"),
-        F.coalesce("fanout", F.lit(0)).cast("long").alias("fanout"))
-    if jump is not None:
-        table = table.join(jump.select(*keys, "id", F.col("jump").cast("double")), keys + ["id"], "left")
-    if init is not None:
-        table = table.join(init.select(*keys, "id", F.col("init").cast("double")), keys + ["id"], "left")
-    table = table.repartition(parts, *keys, "id").sortWithinPartitions(*keys, "id").persist()
+        ends = ends.unionByName(extra_vertices.select(*keys, "id", F.lit(0.0).alias("deg"), F.lit(0).alias("fanout")))
+    with fixed_plan(spark, parts):
+        # These sums are already dealt as the table is to be, so they are shuffled once.
+        table = ends.groupBy(*keys, "id").agg(F.sum("deg").alias("deg"), F.sum("fanout").alias("fanout"))
+        if jump is not None:
+            table = table.join(jump.select(*keys, "id", F.col("jump").cast("double")), keys + ["id"], "left")
+        if init is not None:
+            table = table.join(init.select(*keys, "id", F.col("init").cast("double")), keys + ["id"], "left")
+        table = table.repartition(parts, *keys, "id").sortWithinPartitions(*keys, "id").persist()
 
     jump_sum = [F.sum("jump").alias("jump_total")] if jump is not None else []
     stats = table.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum("fanout").alias("rows"),

@@ -280,10 +280,10 @@ def rank_concentration(spark: SparkSession, folder: str,
 
 def rank_invariants_check(spark: SparkSession, folder: str) -> DataFrame:
     """Laws of a finished run, checked in one pass over the ranks."""
-    pairs = tables.graph_links(spark, folder)
-    graph = engine.build_graph(pairs)
+    graph = link_graph(spark, folder)
     ranks = rank.pagerank(graph, ALPHA, ROUNDS)
-    expected = g.vertex_count(pairs).select(F.col("n")).scalar()
+    # replays name no further pages, so they needn't be removed to count these
+    expected = g.vertex_count(tables.links(spark, folder)).select(F.col("n")).scalar()
     floor = (ALPHA / graph.n) * (1 - 1e-9) if graph.n else 0.0
     summary = ranks.agg(F.count(F.lit(1)).alias("n"), F.sum("rank").alias("rank_sum"),
                         F.min("rank").alias("min_rank"), F.max("rank").alias("max_rank"),

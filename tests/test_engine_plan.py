@@ -61,3 +61,18 @@ def test_hub_scores_leave_links_in_place(spark):
         scores = hubs.score_sums(graph, graph.vertices.selectExpr("id", "1D AS score"), 1.0).checkpoint()
         plan = _plan(hubs.score_sums(graph, scores, 2.0))
     assert plan.split("InMemoryRelation")[0].count("Exchange") == 1
+
+
+def test_counting_links_between_pages_shuffles_them_once(spark):
+    """Replays are removed where the links between two pages meet anyway."""
+    links = tables.graph_links(spark, sf("sf0.001")).groupBy("src", "dst").count()
+    with fixed_plan(spark, 8):
+        assert _plan(links).count("Exchange") == 1
+
+
+def test_vertices_without_links_and_null_ends(spark):
+    """A null source passes nothing on, and a null target takes nothing."""
+    pairs = spark.createDataFrame([(1, 2), (1, 2), (1, -1), (None, 3), (4, None)], "src long, dst long")
+    graph = engine.build_graph(pairs, extra_vertices=spark.createDataFrame([(1,), (9,)], "id long"))
+    assert {r.id: (r.deg, r.fanout) for r in graph.vertices.collect()} == {
+        1: (2.0, 1), 2: (0.0, 0), -1: (0.0, 0), None: (0.0, 0), 3: (0.0, 0), 4: (0.0, 0), 9: (0.0, 0)}
