@@ -8,7 +8,7 @@ grow with the number of rankings.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -29,6 +29,19 @@ def rank_columns(graph: LinkGraph, alphas: Sequence[float], rounds: int,
     """
     if rounds < 1:
         raise ValueError("rounds must be >= 1")
+    for _, ranks in ranks_by_round(graph, alphas, [rounds] * len(alphas), jumps):
+        last = ranks
+    graph.release()
+    return last
+
+
+def ranks_by_round(graph: LinkGraph, alphas: Sequence[float], rounds: Sequence[int],
+                   jumps: DataFrame | None = None) -> Iterator[tuple[int, DataFrame]]:
+    """The number of each round and its ranks, as :func:`rank_columns` returns them.
+
+    Ranking ``i`` takes part in the first ``rounds[i]`` rounds and has no column after that.
+    Ranks must be read before the next round is asked for, which deletes them.
+    """
     alphas = [check_alpha(a) for a in alphas]
     spark = graph.vertices.sparkSession
     checkpoint_dir(spark)
@@ -43,28 +56,28 @@ def rank_columns(graph: LinkGraph, alphas: Sequence[float], rounds: int,
             frame = frame.join(jumps.hint("merge"), "id", "left").select(*carried).checkpoint()
         totals = frame.agg(*(F.sum(f"jump_{i}") for i in each)).first()
         jump = [F.coalesce(F.col(f"jump_{i}"), F.lit(0.0)) / F.lit(float(totals[i] or 1.0)) for i in each]
-    ranks = jump
+    ranks = dict(enumerate(jump))
 
-    for number in range(1, rounds + 1):
+    for number in range(1, max(rounds) + 1):
+        ranks = {i: r for i, r in ranks.items() if rounds[i] >= number}
         seen = Observation(f"shared_round_{number}")
         with fixed_plan(spark, graph.partitions):
             following = (_inflow(graph, frame, ranks, carried)
-                         .observe(seen, *(F.sum(f"s_{i}").alias(f"total_{i}") for i in each)).checkpoint())
+                         .observe(seen, *(F.sum(f"s_{i}").alias(f"total_{i}") for i in ranks)).checkpoint())
         if number > 1 or jumps is not None:
             delete_checkpoint(frame)
         frame = following
-        lost = [1.0 - float(seen.get[f"total_{i}"] or 0.0) for i in each]
-        ranks = [F.lit(a) * p + F.lit(1.0 - a) * (F.col(f"s_{i}") + F.lit(m) * p)
-                 for i, (a, p, m) in enumerate(zip(alphas, jump, lost, strict=True))]
-    graph.release()
-    return frame.select("id", *(r.alias(f"rank_{i}") for i, r in enumerate(ranks)))
+        for i in ranks:
+            lost = 1.0 - float(seen.get[f"total_{i}"] or 0.0)
+            ranks[i] = F.lit(alphas[i]) * jump[i] + F.lit(1.0 - alphas[i]) * (F.col(f"s_{i}") + F.lit(lost) * jump[i])
+        yield number, frame.select("id", *(r.alias(f"rank_{i}") for i, r in ranks.items()))
 
 
-def _inflow(graph: LinkGraph, frame: DataFrame, ranks: list[Column], carried: list[str]) -> DataFrame:
+def _inflow(graph: LinkGraph, frame: DataFrame, ranks: dict[int, Column], carried: list[str]) -> DataFrame:
     """``carried`` and the rank that flows into each vertex, as ``s_0, s_1, ...``."""
-    names = [f"s_{i}" for i in range(len(ranks))]
+    names = [f"s_{i}" for i in ranks]
     share = frame.where("deg > 0").select(
-        F.col("id").alias("src"), *((r / F.col("deg")).alias(s) for r, s in zip(ranks, names, strict=True)))
+        F.col("id").alias("src"), *((r / F.col("deg")).alias(s) for r, s in zip(ranks.values(), names, strict=True)))
     sent = [F.col("dst").alias("id"), *((F.col(s) * F.col("w")).alias(s) for s in names)]
     passed = graph.edges.join(share.hint("merge"), "src").select(*sent)
     if graph.hot_edges is not None:

@@ -1,7 +1,7 @@
 """Runs every accepted submission of the ranking program.
 
-Submissions over the same input folder share one graph, and those with the same
-``alpha`` share their rounds: one ranking goes on to the largest number of rounds asked for,
+Submissions over the same input folder share one graph and its rounds: there is one ranking
+per ``alpha``, all advance together, each to the largest number of rounds asked of it,
 and each submission takes its ranks after its own.
 """
 
@@ -12,7 +12,7 @@ from collections import defaultdict
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from linkrank.operators import engine, rank
+from linkrank.operators import engine, rank, shared_rounds
 from linkrank.plans.arguments import job_args_check
 from linkrank.plans.jobs import refuse_existing
 from linkrank.session import fresh_output_dir
@@ -80,19 +80,19 @@ def parse_by_folder(lines: DataFrame, folders: list[str], out: str) -> DataFrame
 
 def _rank_all(graph: engine.LinkGraph, runs: list[Row], save) -> None:
     """Call ``save`` with every run and its final ranks."""
-    by_alpha = defaultdict(list)
+    rounds = defaultdict(int)
     for run in runs:
         if run.iterations_value == 0:
             save(run, rank.pagerank(graph, run.alpha_value, 0))
         else:
-            by_alpha[run.alpha_value].append(run)
-    for alpha, group in by_alpha.items():
-        def on_round(state: engine.RankState, _, group: list[Row] = group) -> None:
-            for run in group:
-                if run.iterations_value == state.round:
-                    save(run, state.ranks())
-
-        engine.iterate(graph, alpha, max(run.iterations_value for run in group), on_round=on_round, release=False)
+            rounds[run.alpha_value] = max(rounds[run.alpha_value], run.iterations_value)
+    if not rounds:
+        return
+    alphas = list(rounds)
+    for number, ranks in shared_rounds.ranks_by_round(graph, alphas, list(rounds.values())):
+        for run in runs:
+            if run.iterations_value == number:
+                save(run, ranks.select("id", F.col(f"rank_{alphas.index(run.alpha_value)}").alias("rank")))
 
 
 def submitted_runs_job(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:

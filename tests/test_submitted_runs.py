@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from linkrank.operators import shared_rounds
 from linkrank.plans.submissions import parse_by_folder, run_submissions
 
 # Submissions and edge lines made up for this test.
@@ -20,6 +21,19 @@ LINES = [("/in/good/a", "1 2"), ("/in/good/b", "02 1"), ("/in/good/b", "3 1 x"),
 
 
 def test_each_submission_runs_with_its_own_arguments(spark, scratch):
+    run_and_check(spark, scratch)
+
+
+def test_all_submissions_over_a_folder_share_rounds(spark, scratch, monkeypatch):
+    """The longest one has four rounds; the others take part in the first of these."""
+    columns, inflow = [], shared_rounds._inflow
+    monkeypatch.setattr(shared_rounds, "_inflow", lambda graph, frame, ranks, carried: (
+        columns.append(len(ranks)) or inflow(graph, frame, ranks, carried)))
+    run_and_check(spark, scratch)
+    assert columns == [2, 2, 1, 1]
+
+
+def run_and_check(spark, scratch):
     args = spark.createDataFrame(
         [(run, f"2026-10-0{run}", *rest) for run, *rest in SUBMISSIONS],
         "run_id BIGINT, submitted_at STRING, alpha STRING, iterations STRING, threshold STRING, in_path STRING, out_path STRING")
